@@ -192,8 +192,9 @@ def fit_threat_model(flows: DataFrame, params: ForestParams = ForestParams(),
     if counts["small"]:
         log.warning("only %d labelled rows; the classifier will not be trustworthy", counts["total_rows"])
     train, test = train_test_split(flows)
-    n = partitions or flows.sparkSession.sparkContext.defaultParallelism
-    train = train.repartition(n).persist()
+    if partitions:
+        train = train.repartition(partitions)
+    train = train.persist()
     try:
         categories = category_indexer().fit(train)
         labels_model = label_indexer().fit(train)

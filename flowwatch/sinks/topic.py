@@ -68,7 +68,7 @@ def _file_records(messages: DataFrame, topic: FileTopic, base: dict[int, int], b
         else F.lit(0).cast("long")
     widest = messages.groupBy(F.spark_partition_id().alias("p")).count().agg(F.max("count")).first()[0] or 0
     mid = F.monotonically_increasing_id()
-    packed = F.shiftright(mid, _ROW_BITS) * F.lit(int(widest)) + F.bitwise_and(mid, F.lit((1 << _ROW_BITS) - 1))
+    packed = F.shiftright(mid, _ROW_BITS) * F.lit(int(widest)) + mid.bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     return (
         messages.select(
             F.col("key").cast("binary").alias("key"),
