@@ -66,11 +66,14 @@ def upsert_harmful(batch: DataFrame, store: str, batch_identity: str, write_seq:
     stored document of its ``log_id`` whole, because its ``write_seq`` (given
     by the caller) is larger than any earlier write of that key. The batch is
     written to ``<store>/batch=<identity>/`` with overwrite, so a retry
-    replaces instead of appending. Returns whether anything was written.
+    replaces instead of appending. An empty protocol name is stored as null,
+    as the proto-partitioned normal store does. Returns whether anything was
+    written.
     """
     if rows == 0 or (rows is None and batch.isEmpty()):
         return False
     out = batch.filter(F.col("log_id").isNotNull()).select(*CLASSIFIED_COLUMNS, write_seq.cast("long").alias("write_seq"))
+    out = out.withColumn("proto", F.when(F.col("proto") != F.lit(""), F.col("proto")))
     out.to(HARMFUL_WRITE_SCHEMA).write.mode("overwrite").parquet(f"{store}/{BATCH_DIR_COLUMN}={batch_identity}")
     return True
 
