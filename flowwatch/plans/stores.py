@@ -38,8 +38,9 @@ def rerun_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted F1 of stored threat labels against the carried attack category."""
-    normal = table(spark, data_dir, "normal_flows").select(*CLASSIFIED_COLUMNS)
-    harmful = current_docs(table(spark, data_dir, "harmful_writes"))
+    cols = ["attack_cat", "threat_label"]
+    normal = table(spark, data_dir, "normal_flows").select(*cols)
+    harmful = current_docs(table(spark, data_dir, "harmful_writes"), ["log_id"] + cols).select(*cols)
     return agreement(normal.unionByName(harmful))
 
 

@@ -68,20 +68,22 @@ def harmful_write_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HARMFUL_WRITE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
-def harmful_store_current(writes: DataFrame) -> DataFrame:
+def harmful_store_current(writes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The current document per ``log_id``: its write with the largest ``write_seq``.
 
     Writes with a null ``log_id`` are ignored; repeated writes collapse to one.
     ``max_by`` is a partial aggregate, so a hot ``log_id`` is reduced inside
-    each map task before the shuffle.
+    each map task before the shuffle. ``columns`` (default: all 23) limits
+    what is carried through the aggregate, so the scan reads only those.
     """
-    doc_cols = [c for c in CLASSIFIED_COLUMNS if c != "log_id"]
+    wanted = columns or CLASSIFIED_COLUMNS
+    doc_cols = [c for c in wanted if c != "log_id"]
     latest = (
         writes.filter(F.col("log_id").isNotNull())
         .groupBy("log_id")
         .agg(F.max_by(F.struct(*doc_cols), F.col("write_seq")).alias("_doc"))
     )
-    return latest.select("log_id", *[F.col("_doc").getField(c).alias(c) for c in doc_cols]).select(*CLASSIFIED_COLUMNS)
+    return latest.select("log_id", *[F.col("_doc").getField(c).alias(c) for c in doc_cols]).select(*wanted)
 
 
 def harmful_store_optional(spark: SparkSession, path: str) -> DataFrame:
