@@ -34,17 +34,28 @@ def wire_record(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), parsed)
 
 
+def _no_record() -> Column:
+    """The wire struct with every field null."""
+    return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in WIRE_SCHEMA.fields])
+
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Topic records to wire records, keeping partition, offset and broker time.
 
     Output: partition, offset, ingestion_time (the broker timestamp), the 47
     wire fields, then the ``keep`` columns of the input. One row per input
     record, repeats included.
+
+    The parsed struct leaves through a generator (``inline`` of a one-element
+    array). The optimizer does not copy generator outputs into later
+    expressions, so each payload is parsed once however many fields and
+    filters use it.
     """
+    parsed = F.coalesce(wire_record(F.col("value")), _no_record())
     return messages.select(
-        "partition", "offset", F.col("timestamp").alias("ingestion_time"),
-        wire_record(F.col("value")).alias("_rec"), *keep,
-    ).select("partition", "offset", "ingestion_time", *[F.col("_rec").getField(c).alias(c) for c in WIRE_COLUMNS], *keep)
+        "partition", "offset", F.col("timestamp").alias("ingestion_time"), *keep,
+        F.inline(F.array(parsed)),
+    ).select("partition", "offset", "ingestion_time", *WIRE_COLUMNS, *keep)
 
 
 def unparseable() -> Column:

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from flowwatch.functions.enrich import label_of
 from flowwatch.schemas import CATEGORICAL_COLUMNS, FLOW_FIELDS, NUMERIC_FEATURES
+from flowwatch.session import spread
 from flowwatch.sources.fs import child_dirs, exists, remove_own
 
 log = logging.getLogger(__name__)
@@ -52,6 +53,8 @@ class ForestParams:
     max_depth: int = 10
     min_bins: int = 200
     seed: int = 42
+    # Node statistics gathered per pass over the data; a larger budget means fewer passes.
+    max_memory_mb: int = 1024
 
 
 # ---------------------------------------------------------------- split and order
@@ -192,22 +195,21 @@ def fit_threat_model(flows: DataFrame, params: ForestParams = ForestParams(),
     if counts["small"]:
         log.warning("only %d labelled rows; the classifier will not be trustworthy", counts["total_rows"])
     train, test = train_test_split(flows)
-    if partitions:
-        train = train.repartition(partitions)
-    train = train.persist()
+    train = (train.repartition(partitions) if partitions else spread(train)).persist()
     try:
         categories = category_indexer().fit(train)
         labels_model = label_indexer().fit(train)
         widest = max(len(v) + 1 for v in categories.labelsArray)
         forest = RandomForestClassifier(
             featuresCol=FEATURES, labelCol=LABEL_CODE, numTrees=params.num_trees, maxDepth=params.max_depth,
-            maxBins=max(params.min_bins, widest), seed=params.seed,
+            maxBins=max(params.min_bins, widest), seed=params.seed, maxMemoryInMB=params.max_memory_mb,
+            cacheNodeIds=True,
         )
         pipeline = Pipeline(stages=[categories, labels_model, finite_projection(), feature_assembler(True), forest]).fit(train)
     finally:
         train.unpersist()
     fitted = FittedModel(pipeline=pipeline, labels=list(labels_model.labelsArray[0]))
-    scored = pipeline.transform(test)
+    scored = pipeline.transform(spread(test))
     m = accuracy_and_f1(confusion_counts(scored, LABEL_CODE, "prediction")).first()
     fitted.metrics = {
         "total_rows": float(counts["total_rows"]), "train_rows": float(counts["train_rows"]),
@@ -219,7 +221,7 @@ def fit_threat_model(flows: DataFrame, params: ForestParams = ForestParams(),
 
 def score_flows(model: FittedModel, flows: DataFrame) -> DataFrame:
     """(id, prediction, threat_label) for every flow the assembler keeps."""
-    scored = model.classifier(flows)
+    scored = model.classifier(spread(flows))
     return scored.select("id", F.col("prediction").cast("int").alias("prediction"), "threat_label")
 
 

@@ -9,32 +9,37 @@ from flowwatch.functions.cleaning import clean_flows
 from flowwatch.functions.decode import decode_messages
 from flowwatch.operators import audits, routing
 from flowwatch.plans.common import DEFAULT_PUBLISHED_AT, table
+from flowwatch.session import spread
 from flowwatch.sinks.topic import encode_messages
 
 
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(table(spark, data_dir, "flow_messages"))
+
+
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record decoded into the 47-field wire record, with partition, offset and broker time."""
-    return decode_messages(table(spark, data_dir, "flow_messages"))
+    return decode_messages(_topic(spark, data_dir))
 
 
 def flow_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded records after the serving-side cleaning rules."""
-    return clean_flows(decode_messages(table(spark, data_dir, "flow_messages")))
+    return clean_flows(decode_messages(_topic(spark, data_dir)))
 
 
 def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine report: topic records that never reach a store, with the first reason."""
-    return routing.rejects(table(spark, data_dir, "flow_messages"))
+    return routing.rejects(_topic(spark, data_dir))
 
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal, harmful and dropped counts per 10-second broker-time micro-batch."""
-    return routing.route_counts(table(spark, data_dir, "flow_messages"))
+    return routing.route_counts(_topic(spark, data_dir))
 
 
 def route_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per broker hour: records read versus rejected and routed to each store."""
-    return routing.route_reconciliation(table(spark, data_dir, "flow_messages"))
+    return routing.route_reconciliation(_topic(spark, data_dir))
 
 
 def message_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +50,3 @@ def message_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled flows encoded as keyed JSON messages, as the replay producer sends them."""
     return encode_messages(table(spark, data_dir, "flow_training"), DEFAULT_PUBLISHED_AT)
-
-
-def decoded_labelled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round trip of the labelled flows through encoding and decoding (NaN comes back as null)."""
-    msgs = encode_messages(table(spark, data_dir, "flow_training"), DEFAULT_PUBLISHED_AT)
-    records = msgs.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-                          F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
-                          F.lit(None).cast("timestamp").alias("timestamp"))
-    return decode_messages(records)

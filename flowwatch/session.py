@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC clock, adaptive execution with skew handling.
 SESSION_DEFAULTS = {
@@ -55,3 +55,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared working folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the input has fewer splits than cores.
+
+    JSON decoding, scoring and tree fitting are CPU-bound; a small input file
+    read as one split would run them in one task. A large input already has
+    at least as many splits as cores and is returned unchanged, with no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
