@@ -22,7 +22,11 @@ UTC_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def acked_ids(acks: DataFrame) -> DataFrame:
-    """Distinct acknowledged log_ids (repeated acknowledgements count once)."""
+    """Distinct acknowledged log_ids (repeated acknowledgements count once).
+
+    The distinct is aggregated partially in each map task, so a flow
+    acknowledged many times is shuffled once per task, not once per row.
+    """
     return acks.select("log_id").filter(F.col("log_id").isNotNull()).distinct()
 
 
@@ -30,11 +34,12 @@ def pending_alerts(current: DataFrame, acks: DataFrame, severity: str = DEFAULT_
     """Current documents of exactly ``severity``, alerted false, and not acknowledged.
 
     The severity test is an equality (MEDIUM does not include HIGH); a null
-    ``alerted`` is not false. The anti-join lets adaptive execution choose a
-    broadcast when the acknowledgement log is small and a shuffle otherwise.
+    ``alerted`` is not false. The anti-join against distinct acknowledged ids
+    lets adaptive execution choose a broadcast when they are few and a
+    shuffle otherwise.
     """
     candidates = current.filter((F.col("severity") == F.lit(severity)) & (F.col("alerted") == F.lit(False)))
-    return candidates.join(acks.select("log_id"), on="log_id", how="left_anti").select(*CLASSIFIED_COLUMNS)
+    return candidates.join(acked_ids(acks), on="log_id", how="left_anti").select(*CLASSIFIED_COLUMNS)
 
 
 def alert_order() -> list[Column]:
@@ -106,7 +111,7 @@ def mark_alerted(attempts: DataFrame, acks: DataFrame) -> DataFrame:
     running again yields nothing.
     """
     firsts = delivered_attempts(attempts).groupBy("log_id").agg(F.min("attempted_at").alias("acked_at"))
-    return firsts.join(acks.select("log_id"), on="log_id", how="left_anti").select("log_id", "acked_at")
+    return firsts.join(acked_ids(acks), on="log_id", how="left_anti").select("log_id", "acked_at")
 
 
 def repeat_deliveries(attempts: DataFrame) -> DataFrame:

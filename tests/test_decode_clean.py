@@ -9,7 +9,7 @@ from flowwatch.functions.decode import decode_messages
 from flowwatch.operators import routing
 from flowwatch.plans import ingest
 from flowwatch.schemas import FILLED_NUMERICS, MESSAGE_SCHEMA, WIRE_COLUMNS
-from tests import reference_decoder as ref
+from tests import plain_decoder as ref
 
 
 def _messages(spark, payloads):
@@ -36,7 +36,7 @@ CASES = [
 ]
 
 
-def test_decode_edge_cases_match_reference(spark):
+def test_decode_edge_cases_match_plain_decoder(spark):
     got = {r["offset"]: r for r in decode_messages(_messages(spark, CASES)).collect()}
     for i, payload in enumerate(CASES):
         want = ref.decode(payload)
@@ -59,7 +59,7 @@ def test_decode_specific_values(spark):
     assert got[12]["label"] is None and got[12]["log_id"] == "11-1700000000"
 
 
-def test_decode_table_matches_reference(spark, sf):
+def test_decode_table_matches_plain_decoder(spark, sf):
     messages = spark.read.parquet(f"{sf}/flow_messages.parquet")
     raw = {(r["partition"], r["offset"]): r["value"] for r in messages.select("partition", "offset", "value").collect()}
     decoded = decode_messages(messages).collect()

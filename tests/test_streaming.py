@@ -12,7 +12,7 @@ from flowwatch.schemas import CARRIED_COLUMNS, CATEGORICAL_DEFAULTS, FILLED_NUME
 from flowwatch.sources.fs import exists
 from flowwatch.sources.topic import FileTopic
 from flowwatch.streaming.route import BatchRouter, RouteStores, backfill, batch_metrics, read_stores, start_route_stream
-from tests import reference_decoder as ref
+from tests import plain_decoder as ref
 
 
 def _norm(v):
