@@ -102,3 +102,63 @@ def store_counts(normal: DataFrame, harmful_writes: DataFrame) -> DataFrame:
         F.count_distinct("_doc").alias("harmful_docs"),
         F.coalesce(F.sum("_normal"), F.lit(0)).cast("long").alias("normal_rows"),
     )
+
+
+def alert_delivery_latency(current: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per severity: delivered flows and seconds from ingestion to first delivery.
+
+    Output: (severity, flows, median_seconds, p95_seconds, max_seconds). The
+    percentiles are approximate (a bounded sketch per group, 1% relative
+    error), so a severity holding most flows is never collected whole.
+    """
+    from flowwatch.operators.alerts import delivered_attempts
+
+    first = delivered_attempts(attempts).groupBy("log_id").agg(F.min("attempted_at").alias("_sent"))
+    lag = current.select("log_id", "severity", "ingestion_time").join(first, "log_id", "inner").select(
+        "severity", (F.unix_micros("_sent") - F.unix_micros("ingestion_time")).cast("double") / 1e6
+    ).toDF("severity", "lag")
+    return lag.groupBy("severity").agg(
+        F.count(F.lit(1)).alias("flows"),
+        F.percentile_approx("lag", 0.5, 100).alias("median_seconds"),
+        F.percentile_approx("lag", 0.95, 100).alias("p95_seconds"),
+        F.max("lag").alias("max_seconds"),
+    )
+
+
+def protocol_threat_share(flows: DataFrame) -> DataFrame:
+    """Per protocol: flows, harmful flows, their share, and the most frequent harmful label.
+
+    Output: (protocol, flows, harmful, harmful_share, top_threat). Two
+    aggregation levels, both partial: counts per (protocol, label), then per
+    protocol. The top label is the harmful label with the most flows, ties to
+    the smallest text; null when the protocol has no harmful flow.
+    """
+    per_label = flows.groupBy(F.col("proto").alias("protocol"), "threat_label", "is_harmful").count()
+    harmful = F.coalesce(F.col("is_harmful"), F.lit(False))
+    rank = F.when(harmful, F.struct((-F.col("count")).alias("n"), F.col("threat_label").alias("label")))
+    return per_label.groupBy("protocol").agg(
+        F.sum("count").cast("long").alias("flows"),
+        F.sum(F.when(harmful, F.col("count")).otherwise(F.lit(0))).cast("long").alias("harmful"),
+        F.min_by(F.col("threat_label"), rank).alias("top_threat"),
+    ).select("protocol", "flows", "harmful", (F.col("harmful") / F.col("flows")).alias("harmful_share"), "top_threat")
+
+
+def producer_clock_skew(decoded: DataFrame) -> DataFrame:
+    """Per broker hour: how far producer clocks are from the broker's.
+
+    skew = broker timestamp minus the payload's ISO-8601 producer_timestamp,
+    in seconds; negative means the producer clock runs ahead. Output: (hour,
+    records, stamped, median_skew_seconds, max_ahead_seconds,
+    max_behind_seconds), where stamped counts records with a readable
+    producer time. Percentiles are approximate sketches.
+    """
+    produced = F.when(F.col("producer_timestamp").rlike(ISO_8601_PATTERN),
+                      F.try_to_timestamp(F.col("producer_timestamp")))
+    skew = (F.unix_micros("ingestion_time") - F.unix_micros(produced)).cast("double") / 1e6
+    return decoded.select(F.date_trunc("hour", "ingestion_time").alias("hour"), skew.alias("skew")).groupBy("hour").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("skew").alias("stamped"),
+        F.percentile_approx("skew", 0.5, 100).alias("median_skew_seconds"),
+        F.greatest(-F.min("skew"), F.lit(0.0)).alias("max_ahead_seconds"),
+        F.greatest(F.max("skew"), F.lit(0.0)).alias("max_behind_seconds"),
+    )

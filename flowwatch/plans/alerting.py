@@ -66,3 +66,11 @@ def alert_backlog_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     state = _seeded_state(spark, data_dir)
     _, sent = drain(spark, _current(spark, data_dir), state, A.DEFAULT_SEVERITY, A.DEFAULT_BATCH)
     return sent.select("log_id", F.col("cycle").cast("int"), F.col("cycle_rank").cast("int"))
+
+
+def alert_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per severity: seconds from a harmful flow's ingestion to its first delivered alert."""
+    from flowwatch.operators.audits import alert_delivery_latency as latency
+
+    current = harmful_store_current(table(spark, data_dir, "harmful_writes"), ["log_id", "severity", "ingestion_time"])
+    return latency(current, table(spark, data_dir, "alert_attempts"))

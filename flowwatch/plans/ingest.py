@@ -50,3 +50,8 @@ def message_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled flows encoded as keyed JSON messages, as the replay producer sends them."""
     return encode_messages(table(spark, data_dir, "flow_training"), DEFAULT_PUBLISHED_AT)
+
+
+def producer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per broker hour: producer clock skew against broker time, from decoded records."""
+    return audits.producer_clock_skew(decode_messages(_topic(spark, data_dir)))

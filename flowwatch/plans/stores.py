@@ -69,3 +69,11 @@ def harmful_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed_upsert(batch, store, "topic")
     keyed_upsert(batch, store, "topic")
     return harmful_store_optional(spark, store)
+
+
+def protocol_threat_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per protocol over both stores: harmful share of flows and the top harmful label."""
+    cols = ["proto", "threat_label", "is_harmful"]
+    normal = table(spark, data_dir, "normal_flows").select(*cols)
+    harmful = current_docs(table(spark, data_dir, "harmful_writes"), ["log_id"] + cols).select(*cols)
+    return audits.protocol_threat_share(normal.unionByName(harmful))
