@@ -57,11 +57,21 @@ def route(messages: DataFrame, classifier: Classifier = label_classifier) -> Dat
     Output: the 23 store columns plus partition and offset. Records with a
     null or NaN unfilled numeric are left out.
     """
-    cleaned = cleaned_records(messages)
+    return route_decoded(decode_messages(messages), classifier)
+
+
+def route_decoded(decoded: DataFrame, classifier: Classifier = label_classifier) -> DataFrame:
+    """``route`` for records already decoded by ``decode_messages``."""
+    cleaned = clean_flows(decoded)
     scored = classifier(cleaned.filter(features_complete(cleaned)))
     return classify(scored, F.col("threat_label"), keep=("partition", "offset"))
 
 
+def with_reject_reason(decoded: DataFrame) -> DataFrame:
+    """Decoded records with their reject ``reason`` (null when routed)."""
+    return decoded.withColumn("reason", reject_reason(decoded))
+
+
 def route_outcomes(messages: DataFrame) -> DataFrame:
     """Per record: partition, offset, broker time, reject reason, and the label route.
 
