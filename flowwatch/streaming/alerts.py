@@ -15,11 +15,19 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowwatch.operators.alerts import DEFAULT_BATCH, DEFAULT_SEVERITY, oldest_alerts, pending_alerts, render_alerts
+from flowwatch.operators.alerts import (
+    DEFAULT_BATCH,
+    DEFAULT_SEVERITY,
+    alert_order,
+    oldest_alerts,
+    pending_alerts,
+    render_alerts,
+)
+from flowwatch.operators.ranking import global_rank
 from flowwatch.schemas import ACK_SCHEMA, HARMFUL_WRITE_SCHEMA, OUTBOX_SCHEMA
 from flowwatch.sinks.stores import latest_per_log_id
 from flowwatch.sources.stores import acks_scan, read_optional
@@ -66,9 +74,11 @@ def poll_cycle(spark: SparkSession, current: DataFrame, state: AlertState, sever
         F.col("alert_rank").alias("cycle_rank"), "log_id", "subject", "body"
     )
     name = _cycle_name()
-    chosen.to(OUTBOX_SCHEMA).write.mode("errorifexists").parquet(f"{state.outbox}/{name}")
+    seen = Observation(name)
+    chosen.observe(seen, F.count(F.lit(1)).alias("rows")).to(OUTBOX_SCHEMA).write.mode("errorifexists").parquet(
+        f"{state.outbox}/{name}")
     written = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{state.outbox}/{name}")
-    selected = written.count()
+    selected = int(seen.get["rows"])
     if selected:
         sent = deliver(written) if deliver is not None else written.select("log_id")
         sent.select("log_id", F.current_timestamp().alias("acked_at")).to(ACK_SCHEMA).write.mode(
@@ -80,9 +90,15 @@ def drain(spark: SparkSession, current: DataFrame, state: AlertState, severity:
           k: int = DEFAULT_BATCH, deliver: Deliver | None = None, max_cycles: int | None = None) -> tuple[list[int], DataFrame]:
     """Run cycles until one selects nothing. Returns (selected per cycle, sent alerts).
 
-    Sent alerts: (log_id, cycle, cycle_rank). ``current`` is checkpointed once
-    so each cycle re-reads only the small acknowledgement log.
+    Sent alerts: (log_id, cycle, cycle_rank). With the outbox as the delivery
+    (no ``deliver`` function) nothing can fail, so the cycle of every pending
+    flow is fixed up front and all cycles are written at once by
+    ``drain_planned``. Otherwise cycles run one after another, so failed
+    deliveries are selected again; ``current`` is checkpointed once and each
+    cycle re-reads only the acknowledgement log.
     """
+    if deliver is None and max_cycles is None:
+        return drain_planned(spark, current, state, severity, k)
     current = current.checkpoint()
     counts: list[int] = []
     sent: DataFrame | None = None
@@ -98,6 +114,38 @@ def drain(spark: SparkSession, current: DataFrame, state: AlertState, severity:
     return counts, sent
 
 
+def drain_planned(spark: SparkSession, current: DataFrame, state: AlertState, severity: str = DEFAULT_SEVERITY,
+                  k: int = DEFAULT_BATCH) -> tuple[list[int], DataFrame]:
+    """All alert cycles of a static backlog in one pass, when the outbox is the delivery.
+
+    Cycle i of the loop would select the pending flows ranked 50(i-1)+1 to 50i
+    in alert order, so each flow's cycle and cycle_rank follow from its
+    global rank. The outbox rows of cycle i go to ``outbox/cycle=<run>-<i>``
+    and the acknowledgements to ``acks/cycle=<run>-<i>``, as the loop writes
+    them, but in one job each instead of one scan of the backlog per cycle.
+    """
+    pending = pending_alerts(current, acks_scan(spark, state.acks), severity)
+    ranked = global_rank(pending, alert_order(), "alert_rank")
+    total = ranked.count()
+    run = _cycle_name().split("=", 1)[1]
+    cycle = F.ceil(F.col("alert_rank") / F.lit(k)).cast("int")
+    planned = render_alerts(ranked).select(
+        F.concat(F.lit(run + "-"), F.lpad(cycle.cast("string"), 9, "0")).alias("cycle"),
+        cycle.alias("cycle_no"),
+        (F.col("alert_rank") - (cycle - 1) * F.lit(k)).cast("int").alias("cycle_rank"),
+        "log_id", "subject", "body",
+    )
+    if total:
+        planned.select("cycle", *OUTBOX_SCHEMA.fieldNames()).write.mode("errorifexists").partitionBy("cycle").parquet(
+            f"{state.outbox}/planned={run}")
+        sent = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{state.outbox}/planned={run}")
+        sent.select("log_id", F.current_timestamp().alias("acked_at"), "cycle").write.mode("errorifexists").partitionBy(
+            "cycle").parquet(f"{state.acks}/planned={run}")
+    counts = [k] * (total // k) + ([total % k] if total % k else []) + [0]
+    sent_rows = planned.select("log_id", F.col("cycle_no").alias("cycle"), "cycle_rank")
+    return counts, sent_rows
+
+
 class AlertStep:
     """``foreachBatch`` step of the alert stream: drain the flows a batch of harmful writes made pending."""
 

@@ -110,3 +110,30 @@ def test_backlog_by_severity(spark):
     assert (high.docs, high.pending, high.acked, high.flagged) == (3, 1, 1, 1)
     assert high.oldest_pending == T0 + dt.timedelta(minutes=5)
     assert rows[("LOW", "Fuzzers")].pending == 1
+
+
+def test_planned_drain_equals_cycle_loop(spark, sf, tmp_dir):
+    from flowwatch.sources.stores import harmful_store_current
+
+    current = harmful_store_current(spark.read.parquet(f"{sf}/harmful_writes.parquet"))
+    acks = spark.read.parquet(f"{sf}/alert_acks.parquet")
+    planned_state = AlertState(f"{tmp_dir}/p/outbox", f"{tmp_dir}/p/acks")
+    loop_state = AlertState(f"{tmp_dir}/l/outbox", f"{tmp_dir}/l/acks")
+    for state in (planned_state, loop_state):
+        load_acks(acks, state)
+    counts_p, sent_p = drain(spark, current, planned_state)
+    counts_l, sent_l = drain(spark, current, loop_state, deliver=lambda rows: rows.select("log_id"))
+    assert counts_p == counts_l and counts_p[-1] == 0
+    assert sorted(map(tuple, sent_p.collect())) == sorted(map(tuple, sent_l.collect()))
+    assert outbox_scan(spark, planned_state).count() == outbox_scan(spark, loop_state).count() == sum(counts_p)
+    again, _ = drain(spark, current, planned_state)
+    assert again == [0]
+
+
+def test_global_rank_is_dense_and_ordered(spark):
+    from flowwatch.operators.ranking import global_rank
+
+    df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("v"))
+    ranked = global_rank(df, [F.col("v").desc()], partitions=7).collect()
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 1001))
+    assert all(r["rank"] == 1000 - r.v for r in ranked)
