@@ -39,12 +39,13 @@ def _no_record() -> Column:
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in WIRE_SCHEMA.fields])
 
 
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = (), clock: Column | None = None) -> DataFrame:
     """Topic records to wire records, keeping partition, offset and broker time.
 
-    Output: partition, offset, ingestion_time (the broker timestamp), the 47
-    wire fields, then the ``keep`` columns of the input. One row per input
-    record, repeats included.
+    Output: partition, offset, ingestion_time, the 47 wire fields, then the
+    ``keep`` columns of the input. One row per input record, repeats
+    included. ingestion_time is the broker timestamp, or ``clock`` when given
+    (for example ``current_timestamp()``, the processing time of the batch).
 
     The parsed struct leaves through a generator (``inline`` of a one-element
     array). The optimizer does not copy generator outputs into later
@@ -53,7 +54,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     """
     parsed = F.coalesce(wire_record(F.col("value")), _no_record())
     return messages.select(
-        "partition", "offset", F.col("timestamp").alias("ingestion_time"), *keep,
+        "partition", "offset", (clock if clock is not None else F.col("timestamp")).alias("ingestion_time"), *keep,
         F.inline(F.array(parsed)),
     ).select("partition", "offset", "ingestion_time", *WIRE_COLUMNS, *keep)
 

@@ -25,12 +25,15 @@ def _double_fields(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
 
 
-def encode_messages(flows: DataFrame, published_at: Column | dt.datetime, key_column: str = "id") -> DataFrame:
+def encode_messages(flows: DataFrame, published_at: Column | dt.datetime, key_column: str = "id",
+                    run_tag: str | None = None) -> DataFrame:
     """Flows to (key, value): key is ``id`` as text (null id, null key); value is JSON.
 
     The JSON object holds the 45 flow columns in table order, then ``log_id``
     (the key, as a string) and ``producer_timestamp`` (``published_at`` as
-    ISO-8601 UTC with microseconds). Null and NaN are written as null,
+    ISO-8601 UTC with microseconds). With ``run_tag`` (a looping replay passes
+    its start time in epoch seconds) the key is ``<id>-<run_tag>``, so each
+    loop's flows keep distinct keys. Null and NaN are written as null,
     infinities as the bare tokens Infinity and -Infinity, integers without a
     decimal point. Column types come from the table, so a column with a blank
     is never turned into floats.
@@ -38,6 +41,8 @@ def encode_messages(flows: DataFrame, published_at: Column | dt.datetime, key_co
     ts = published_at if isinstance(published_at, Column) else F.lit(published_at).cast("timestamp")
     doubles = set(_double_fields(flows))
     key = F.col(key_column).cast("string")
+    if run_tag is not None:
+        key = F.concat(key, F.lit(f"-{run_tag}"))
     fields = [
         (F.when(~F.isnan(F.col(c)), F.col(c)) if c in doubles else F.col(c)).alias(c) for c in FLOW_COLUMNS
     ] + [key.alias("log_id"), F.date_format(ts, ISO_MICROS_UTC).alias("producer_timestamp")]

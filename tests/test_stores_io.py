@@ -147,3 +147,14 @@ def test_publish_then_decode_returns_the_rows(spark, sf, tmp_dir):
     assert topic.batch(spark, first_end).count() == flows.count()
     inf = encode_messages(flows.filter(F.col("rate") == float("inf")).limit(1), T0).collect()
     assert all('"rate":Infinity' in r.value for r in inf)
+
+
+def test_loop_run_tag_and_processing_clock(spark):
+    flows = spark.createDataFrame([(7,)], "id long").select(
+        *[F.col("id") if c == "id" else F.lit(None).alias(c) for c in FLOW_COLUMNS])
+    msg = encode_messages(flows, T0, run_tag="1700000000").first()
+    assert msg.key == "7-1700000000" and '"log_id":"7-1700000000"' in msg.value
+    records = spark.createDataFrame([(None, msg.value.encode(), "raw-logs", 0, 0, T0, 0)],
+                                    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    stamped = decode_messages(records, clock=F.lit(dt.datetime(2030, 1, 1)).cast("timestamp")).first()
+    assert stamped.ingestion_time == dt.datetime(2030, 1, 1) and stamped.log_id == "7-1700000000"
