@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowwatch.functions.cleaning import clean_flows, features_complete
@@ -59,8 +60,9 @@ def test_decode_specific_values(spark):
     assert got[12]["label"] is None and got[12]["log_id"] == "11-1700000000"
 
 
-def test_decode_table_matches_plain_decoder(spark, sf):
-    messages = spark.read.parquet(f"{sf}/flow_messages.parquet")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_decode_table_matches_plain_decoder(spark, data_root, scale):
+    messages = spark.read.parquet(f"{data_root}/{scale}/flow_messages.parquet")
     raw = {(r["partition"], r["offset"]): r["value"] for r in messages.select("partition", "offset", "value").collect()}
     decoded = decode_messages(messages).collect()
     assert len(decoded) == messages.count()

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowwatch.functions.enrich import SEVERITY_BY_LABEL
@@ -56,9 +57,11 @@ def expected_label_stores(spark, sf):
     return Counter(_key(r) for r in normal + [v for _, v in harmful.values()])
 
 
-def test_stream_route_by_label_matches_brute_force(spark, sf):
-    got = Counter(_key(r) for r in streaming.stream_route_by_label(spark, sf).collect())
-    assert got == expected_label_stores(spark, sf)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_route_by_label_matches_brute_force(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    got = Counter(_key(r) for r in streaming.stream_route_by_label(spark, data_dir).collect())
+    assert got == expected_label_stores(spark, data_dir)
 
 
 def _split_topic(spark, sf, path, files=5):
