@@ -18,13 +18,16 @@ def key_collisions(messages: DataFrame) -> DataFrame:
 
     Keys compare as raw bytes. distinct_values counts distinct payload byte
     strings, a null payload being one value; 1 means pure producer retries.
+    Payloads are compared by their SHA-256 digest, so the distinct count
+    shuffles 32 bytes per record instead of the payload.
     """
     return (
         messages.filter(F.col("key").isNotNull())
+        .select("key", F.sha2(F.col("value"), 256).alias("digest"), "timestamp")
         .groupBy("key")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            (F.count_distinct("value") + F.max(F.when(F.col("value").isNull(), 1).otherwise(0))).cast("long")
+            (F.count_distinct("digest") + F.max(F.when(F.col("digest").isNull(), 1).otherwise(0))).cast("long")
             .alias("distinct_values"),
             F.min("timestamp").alias("first_timestamp"),
             F.max("timestamp").alias("last_timestamp"),

@@ -2,9 +2,9 @@
 
 The declared reader never infers: each field is parsed as its column's type,
 and one that does not parse reads as null without failing the read. Quoted
-fields may hold commas, quotes and line breaks, so files are read whole
-(``multiLine``); text keeps its case and inner and outer spaces. The header
-is checked against the schema by position, ignoring case.
+fields may hold commas, quotes and line breaks, so by default files are read
+whole (``multiLine``); text keeps its case and inner and outer spaces. The
+header is checked against the schema by position, ignoring case.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from flowwatch.schemas import FLOW_SCHEMA
 CSV_SPECIALS = {"nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
 
 
-def _reader(spark: SparkSession):
+def _reader(spark: SparkSession, multi_line: bool = True):
     return (
         spark.read.option("header", "true")
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
@@ -32,12 +32,14 @@ def _reader(spark: SparkSession):
     )
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType = FLOW_SCHEMA) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType = FLOW_SCHEMA, multi_line: bool = True) -> DataFrame:
     """The 45-column flow table from CSV files with a header line.
 
-    An empty text field, quoted or not, reads back as null.
+    An empty text field, quoted or not, reads back as null. ``multi_line``
+    reads each file whole so quoted fields may span lines; an export known to
+    hold no line breaks can turn it off, making large files splittable.
     """
-    df = _reader(spark).option("enforceSchema", "false").schema(schema).csv(path)
+    df = _reader(spark, multi_line).option("enforceSchema", "false").schema(schema).csv(path)
     return df.select(*[
         F.when(F.col(f.name) != F.lit(""), F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
         else F.col(f.name)
@@ -45,6 +47,6 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType = FLOW_SCHEMA)
     ])
 
 
-def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
+def csv_scan_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A flow CSV export with column types inferred by the reader (an extra pass over the data)."""
-    return _reader(spark).option("inferSchema", "true").csv(path)
+    return _reader(spark, multi_line).option("inferSchema", "true").csv(path)
