@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,22 +67,28 @@ def poll_cycle(spark: SparkSession, current: DataFrame, state: AlertState, sever
     """One alert cycle over ``current`` documents. Returns (selected, this cycle's outbox rows).
 
     Outbox rows: (cycle_rank, log_id, subject, body), cycle_rank 1..n in
-    selection order, n = min(k, pending).
+    selection order, n = min(k, pending). A cycle that selects nothing writes
+    nothing. The selection (at most k rows) is counted before it is written;
+    it depends only on the documents and acknowledgements, which do not
+    change until this cycle's acknowledgements are appended.
     """
     pending = pending_alerts(current, acks_scan(spark, state.acks), severity)
     chosen = render_alerts(oldest_alerts(pending, k)).select(
         F.col("alert_rank").alias("cycle_rank"), "log_id", "subject", "body"
     )
-    name = _cycle_name()
-    seen = Observation(name)
-    chosen.observe(seen, F.count(F.lit(1)).alias("rows")).to(OUTBOX_SCHEMA).write.mode("errorifexists").parquet(
-        f"{state.outbox}/{name}")
+    chosen = chosen.persist()
+    try:
+        selected = chosen.count()
+        if not selected:
+            return 0, spark.createDataFrame([], OUTBOX_SCHEMA)
+        name = _cycle_name()
+        chosen.to(OUTBOX_SCHEMA).write.mode("errorifexists").parquet(f"{state.outbox}/{name}")
+    finally:
+        chosen.unpersist()
     written = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{state.outbox}/{name}")
-    selected = int(seen.get["rows"])
-    if selected:
-        sent = deliver(written) if deliver is not None else written.select("log_id")
-        sent.select("log_id", F.current_timestamp().alias("acked_at")).to(ACK_SCHEMA).write.mode(
-            "errorifexists").parquet(f"{state.acks}/{name}")
+    sent = deliver(written) if deliver is not None else written.select("log_id")
+    sent.select("log_id", F.current_timestamp().alias("acked_at")).to(ACK_SCHEMA).write.mode(
+        "errorifexists").parquet(f"{state.acks}/{name}")
     return selected, written
 
 

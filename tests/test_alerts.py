@@ -137,3 +137,13 @@ def test_global_rank_is_dense_and_ordered(spark):
     ranked = global_rank(df, [F.col("v").desc()], partitions=7).collect()
     assert sorted(r["rank"] for r in ranked) == list(range(1, 1001))
     assert all(r["rank"] == 1000 - r.v for r in ranked)
+
+
+def test_empty_cycle_writes_nothing(spark, tmp_dir):
+    from flowwatch.sources.fs import exists
+
+    docs = spark.createDataFrame([_doc("1", 0, severity="LOW")], CLASSIFIED_SCHEMA)
+    state = AlertState(f"{tmp_dir}/outbox", f"{tmp_dir}/acks")
+    n, rows = poll_cycle(spark, docs, state)
+    assert n == 0 and rows.count() == 0
+    assert not exists(spark, state.outbox) and not exists(spark, state.acks)

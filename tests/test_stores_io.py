@@ -158,3 +158,13 @@ def test_loop_run_tag_and_processing_clock(spark):
                                     "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
     stamped = decode_messages(records, clock=F.lit(dt.datetime(2030, 1, 1)).cast("timestamp")).first()
     assert stamped.ingestion_time == dt.datetime(2030, 1, 1) and stamped.log_id == "7-1700000000"
+
+
+def test_unreadable_harmful_store_fails(spark, tmp_dir):
+    spark.createDataFrame([("made-up junk for the test",)], "v string").write.text(f"{tmp_dir}/harmful/batch=1")
+    try:
+        harmful_store_optional(spark, f"{tmp_dir}/harmful").count()
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
