@@ -147,3 +147,11 @@ def test_empty_cycle_writes_nothing(spark, tmp_dir):
     n, rows = poll_cycle(spark, docs, state)
     assert n == 0 and rows.count() == 0
     assert not exists(spark, state.outbox) and not exists(spark, state.acks)
+
+
+def test_alert_stream_alerts_each_pending_flow_once(spark, sf):
+    from flowwatch.plans import alerting, streaming
+
+    sent = [r.log_id for r in streaming.alert_stream_service(spark, sf).collect()]
+    pending = {r.log_id for r in alerting.pending_alerts(spark, sf).collect()}
+    assert len(sent) == len(set(sent)) and set(sent) == pending

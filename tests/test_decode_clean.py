@@ -119,3 +119,21 @@ def test_route_counts_law(spark, sf):
     assert total == cleaned.count()
     dropped = cleaned.filter(~features_complete(cleaned)).count()
     assert counts.agg(F.sum("dropped")).first()[0] == dropped
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reject_reasons_match_plain_decoder(spark, data_root, scale):
+    from flowwatch.schemas import UNFILLED_NUMERICS
+
+    messages = spark.read.parquet(f"{data_root}/{scale}/flow_messages.parquet")
+    want = {}
+    for m in messages.select("partition", "offset", "value").collect():
+        rec = ref.decode(m["value"])
+        if rec is None or all(v is None for v in rec.values()):
+            want[(m["partition"], m["offset"])] = "unparseable"
+        elif rec["proto"] is None:
+            want[(m["partition"], m["offset"])] = "no_proto"
+        elif any(rec[c] is None or (isinstance(rec[c], float) and math.isnan(rec[c])) for c in UNFILLED_NUMERICS):
+            want[(m["partition"], m["offset"])] = "incomplete_features"
+    got = {(r["partition"], r["offset"]): r["reason"] for r in routing.rejects(messages).collect()}
+    assert got == want
