@@ -73,11 +73,14 @@ def shuffle_rows(flows: DataFrame, seed: int = 42) -> DataFrame:
     """The rows in an order that is random but fixed by ``seed`` and the row contents.
 
     Sorting by a seeded hash of every column (then by the columns, for hash
-    ties) does not depend on partitioning; equal rows stay equal. The sort
-    is a range-partitioned shuffle, so it scales with the cluster.
+    ties) does not depend on partitioning. Rows equal in every column are
+    interchangeable, so the last key, a per-task row id, only orders copies
+    among themselves: the sequence of rows is the same however the input is
+    partitioned, and a large group of copies can still be split across
+    range partitions instead of landing in one task.
     """
     cols = [F.col(c) for c in flows.columns]
-    return flows.orderBy(F.xxhash64(F.lit(seed), *cols), *cols)
+    return flows.orderBy(F.xxhash64(F.lit(seed), *cols), *cols, F.monotonically_increasing_id())
 
 
 def training_counts(flows: DataFrame) -> DataFrame:
