@@ -24,6 +24,24 @@ SESSION_DEFAULTS = {
 }
 
 
+def sizing(input_bytes: int, cores: int, split_mb: int = 256, target_mb: int = 128) -> dict[str, str]:
+    """Settings that keep scan splits and shuffle partitions near a target size.
+
+    Scans read ``split_mb`` per task; the first shuffle of a job starts with
+    enough partitions for ``target_mb`` each (at least three per core), and
+    adaptive execution coalesces them toward ``target_mb``. For 100 TB on
+    8000 cores this gives about 400,000 scan tasks and 800,000 initial shuffle
+    partitions, each of a size that fits an executor's memory without spills.
+    """
+    shuffle = max(3 * cores, -(-input_bytes // (target_mb << 20)))
+    return {
+        "spark.sql.files.maxPartitionBytes": f"{split_mb}m",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_mb}m",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "flowwatch", **conf: str) -> SparkSession:
     """Create or reuse a session with the engine's defaults plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)

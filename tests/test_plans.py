@@ -42,3 +42,13 @@ def test_oldest_alerts_is_a_top_k(spark, sf):
 def test_key_audit_scans_key_value_timestamp_only(spark, sf):
     schemas = _read_schemas(_plan(ingest.message_key_collisions(spark, sf)))
     assert schemas and all(set(s.split(",")) <= {"key:binary", "value:binary", "timestamp:timestamp"} for s in schemas)
+
+
+def test_sizing_scales_partitions_with_input():
+    from flowwatch.session import sizing
+
+    small = sizing(10 << 20, 8)
+    big = sizing(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.files.maxPartitionBytes"] == "256m"
