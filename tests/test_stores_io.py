@@ -168,3 +168,19 @@ def test_unreadable_harmful_store_fails(spark, tmp_dir):
     except Exception:
         raised = True
     assert raised
+
+
+def test_keyed_upsert_job_law(spark, sf):
+    from flowwatch.operators.routing import route, source_position
+    from flowwatch.plans import stores
+    from flowwatch.sinks.stores import latest_per_log_id
+
+    got = stores.harmful_keyed_upsert(spark, sf)
+    writes = spark.read.parquet(f"{sf}/harmful_writes.parquet")
+    batch = latest_per_log_id(route(spark.read.parquet(f"{sf}/flow_messages.parquet")).filter("is_harmful"),
+                              source_position()).select(*CLASSIFIED_COLUMNS)
+    ids = writes.select("log_id").union(batch.select("log_id")).filter("log_id IS NOT NULL").distinct().count()
+    assert got.count() == ids
+    batch_rows = batch.withColumn("proto", F.when(F.col("proto") != "", F.col("proto")))
+    joined = got.join(batch_rows.select("log_id"), "log_id", "left_semi")
+    assert _bag(joined.collect(), CLASSIFIED_COLUMNS) == _bag(batch_rows.collect(), CLASSIFIED_COLUMNS)
