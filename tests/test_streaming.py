@@ -130,3 +130,8 @@ def test_latest_offsets_skip_existing_records(spark, sf, tmp_dir):
     assert topic.batch(spark, "latest").count() == 0
     assert topic.batch(spark, end).count() == 0
     assert topic.batch(spark, {p: 0 for p in end}).count() == topic.batch(spark).count()
+
+
+def test_stream_and_backfill_agree(spark, sf):
+    diff = streaming.stream_backfill_diff(spark, sf)
+    assert diff.columns[0] == "side" and diff.count() == 0
