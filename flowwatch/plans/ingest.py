@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from flowwatch.functions.cleaning import clean_flows
 from flowwatch.functions.decode import decode_messages
 from flowwatch.operators import audits, routing
-from flowwatch.plans.common import DEFAULT_PUBLISHED_AT, table
+import logging
+
+from flowwatch.plans.common import DEFAULT_PUBLISHED_AT, table, work_dir
 from flowwatch.session import spread
 from flowwatch.sinks.topic import encode_messages
 
 
+log = logging.getLogger(__name__)
+
+
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "flow_messages"))
 
@@ -28,8 +33,18 @@ def flow_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine report: topic records that never reach a store, with the first reason."""
-    return routing.rejects(_topic(spark, data_dir))
+    """Quarantine report: topic records that never reach a store, with the first reason.
+
+    The rejects are written to a quarantine table (a new folder under the
+    shared working folder), the count per reason is logged, and the table is
+    read back.
+    """
+    path = f"{work_dir(spark, 'quarantine')}/rejects"
+    routing.rejects(_topic(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    quarantined = spark.read.parquet(path)
+    for r in quarantined.groupBy("reason").count().collect():
+        log.info("quarantined %d records: %s", r["count"], r["reason"])
+    return quarantined
 
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ function reports which alerts actually went out; the others stay pending.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ from flowwatch.schemas import ACK_SCHEMA, HARMFUL_WRITE_SCHEMA, OUTBOX_SCHEMA
 from flowwatch.sinks.stores import latest_per_log_id
 from flowwatch.sources.stores import acks_scan, read_optional
 
+log = logging.getLogger(__name__)
+
 # Takes the cycle's outbox rows, returns the log_ids that were delivered.
 Deliver = Callable[[DataFrame], DataFrame]
 
@@ -111,6 +114,7 @@ def drain(spark: SparkSession, current: DataFrame, state: AlertState, severity:
     while max_cycles is None or len(counts) < max_cycles:
         n, rows = poll_cycle(spark, current, state, severity, k, deliver)
         counts.append(n)
+        log.info("alert cycle %d selected %d", len(counts), n)
         if n == 0:
             break
         tagged = rows.select("log_id", F.lit(len(counts)).alias("cycle"), "cycle_rank")
@@ -148,6 +152,7 @@ def drain_planned(spark: SparkSession, current: DataFrame, state: AlertState, se
         sent.select("log_id", F.current_timestamp().alias("acked_at"), "cycle").write.mode("errorifexists").partitionBy(
             "cycle").parquet(f"{state.acks}/planned={run}")
     counts = [k] * (total // k) + ([total % k] if total % k else []) + [0]
+    log.info("alert drain: %d alerts in %d cycles, selected per cycle %s", total, len(counts) - 1, counts)
     sent_rows = planned.select("log_id", F.col("cycle_no").alias("cycle"), "cycle_rank")
     return counts, sent_rows
 

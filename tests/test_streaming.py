@@ -135,3 +135,14 @@ def test_latest_offsets_skip_existing_records(spark, sf, tmp_dir):
 def test_stream_and_backfill_agree(spark, sf):
     diff = streaming.stream_backfill_diff(spark, sf)
     assert diff.columns[0] == "side" and diff.count() == 0
+
+
+def test_router_quarantines_rejects(spark, sf, tmp_dir):
+    from flowwatch.operators.routing import rejects
+
+    messages = spark.read.parquet(f"{sf}/flow_messages.parquet")
+    stores = RouteStores(f"{tmp_dir}/n", f"{tmp_dir}/h", quarantine=f"{tmp_dir}/q")
+    backfill(messages, stores)
+    backfill(messages, stores)
+    kept = spark.read.option("recursiveFileLookup", "true").parquet(stores.quarantine)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, rejects(messages).collect()))
