@@ -12,7 +12,8 @@ import logging
 
 from flowwatch.plans.common import DEFAULT_PUBLISHED_AT, table, work_dir
 from flowwatch.session import spread
-from flowwatch.sinks.topic import encode_messages
+from flowwatch.sinks.topic import encode_messages, publish
+from flowwatch.sources.topic import FileTopic
 
 
 log = logging.getLogger(__name__)
@@ -63,8 +64,15 @@ def message_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled flows encoded as keyed JSON messages, as the replay producer sends them."""
-    return encode_messages(table(spark, data_dir, "flow_training"), DEFAULT_PUBLISHED_AT)
+    """Publish the labelled flows as keyed JSON messages to a new topic; the messages read back.
+
+    The topic is a file topic under the shared working folder; a Kafka topic
+    takes the same call (``publish`` with a ``KafkaTopic``).
+    """
+    topic = FileTopic(f"{work_dir(spark, 'publish')}/topic")
+    publish(encode_messages(table(spark, data_dir, "flow_training"), DEFAULT_PUBLISHED_AT), topic,
+            broker_time=DEFAULT_PUBLISHED_AT)
+    return topic.batch(spark).select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def producer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
