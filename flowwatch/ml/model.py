@@ -178,9 +178,18 @@ class FittedModel:
     def spare_class(self) -> int:
         return len(self.labels)
 
+    @property
+    def scoring_pipeline(self) -> PipelineModel:
+        """The fitted stages without the label indexer, whose output scoring never uses."""
+        def is_label_stage(stage) -> bool:
+            return (isinstance(stage, StringIndexerModel) and stage.isDefined("outputCol")
+                    and stage.getOutputCol() == LABEL_CODE)
+
+        return PipelineModel([st for st in self.pipeline.stages if not is_label_stage(st)])
+
     def classifier(self, flows: DataFrame) -> DataFrame:
         """Adds ``prediction`` (class code) and ``threat_label`` to scorable flows."""
-        scored = self.pipeline.transform(flows)
+        scored = self.scoring_pipeline.transform(flows)
         return scored.withColumn("threat_label", label_of(F.col("prediction"), self.labels))
 
 
