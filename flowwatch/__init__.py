@@ -1,0 +1 @@
+"""flowwatch: network-flow threat classification, storage, reporting and alerting on Spark."""

@@ -1,0 +1 @@
+"""The threat classifier: features, split, forest, metrics and persistence."""

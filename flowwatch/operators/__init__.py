@@ -1,0 +1 @@
+"""DataFrame operators: routing, rollup and report, alerts, audits, metrics and ranking."""

@@ -1,0 +1 @@
+"""The classification stream and the alert service."""
