@@ -146,3 +146,33 @@ def test_router_quarantines_rejects(spark, sf, tmp_dir):
     backfill(messages, stores)
     kept = spark.read.option("recursiveFileLookup", "true").parquet(stores.quarantine)
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, rejects(messages).collect()))
+
+
+def test_stream_from_latest_delivers_only_new_records(spark, sf, tmp_dir):
+    messages = spark.read.parquet(f"{sf}/flow_messages.parquet")
+    topic = FileTopic(f"{tmp_dir}/topic")
+    messages.filter("offset < 500").write.parquet(topic.path)
+    out = f"{tmp_dir}/out"
+    query = (topic.stream(spark, "latest").writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", f"{tmp_dir}/ck").trigger(processingTime="1 second").start())
+    try:
+        query.processAllAvailable()
+        messages.filter("offset >= 500").write.mode("append").parquet(topic.path)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(out)
+    assert got.count() == messages.filter("offset >= 500").count()
+    assert got.filter("offset < 500").count() == 0
+
+
+def test_stream_from_offsets_per_partition(spark, sf, tmp_dir):
+    messages = spark.read.parquet(f"{sf}/flow_messages.parquet")
+    topic = FileTopic(f"{tmp_dir}/topic")
+    messages.write.parquet(topic.path)
+    start = {0: 100, 1: 0, 2: 10**9}
+    out = f"{tmp_dir}/out"
+    (topic.stream(spark, start).writeStream.format("parquet").option("path", out)
+     .option("checkpointLocation", f"{tmp_dir}/ck").trigger(availableNow=True).start().awaitTermination())
+    want = messages.filter("(partition = 0 AND offset >= 100) OR partition = 1").count()
+    assert spark.read.parquet(out).count() == want
