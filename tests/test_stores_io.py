@@ -184,3 +184,28 @@ def test_keyed_upsert_job_law(spark, sf):
     batch_rows = batch.withColumn("proto", F.when(F.col("proto") != "", F.col("proto")))
     joined = got.join(batch_rows.select("log_id"), "log_id", "left_semi")
     assert _bag(joined.collect(), CLASSIFIED_COLUMNS) == _bag(batch_rows.collect(), CLASSIFIED_COLUMNS)
+
+
+def test_csv_header_is_checked_by_position_ignoring_case(spark, sf, tmp_dir):
+    flows = spark.read.parquet(f"{sf}/flow_training.parquet").limit(5)
+    upper = flows.toDF(*[c.upper() for c in flows.columns])
+    upper.write.option("header", "true").csv(f"{tmp_dir}/upper")
+    assert csv_scan(spark, f"{tmp_dir}/upper").count() == 5
+    swapped = flows.select("dur", "id", *[c for c in flows.columns if c not in ("id", "dur")])
+    swapped.write.option("header", "true").csv(f"{tmp_dir}/swapped")
+    try:
+        csv_scan(spark, f"{tmp_dir}/swapped").count()
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+
+
+def test_mark_alerted_on_tables_is_idempotent(spark, sf):
+    from flowwatch.operators.alerts import mark_alerted
+
+    attempts = spark.read.parquet(f"{sf}/alert_attempts.parquet")
+    acks = spark.read.parquet(f"{sf}/alert_acks.parquet")
+    new = mark_alerted(attempts, acks)
+    assert new.count() > 0
+    assert mark_alerted(attempts, acks.unionByName(new)).count() == 0
