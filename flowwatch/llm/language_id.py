@@ -65,7 +65,7 @@ def ngrams(text: str) -> Iterator[np.ndarray]:
 def sample_by_language(docs: DataFrame, size: int = 12_000) -> DataFrame:
     """At most ``size`` documents with a language, drawn by a hash of their ids, as evenly over languages as there are documents.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``. Null texts teach nothing.
+    ``docs`` has ``doc_id``, ``text`` and ``lang``. Null texts, and rows without an id, teach nothing.
     """
     known = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("order", "doc_id"))

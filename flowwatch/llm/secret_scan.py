@@ -56,10 +56,14 @@ def candidates(text: str | None) -> list[tuple[int, int, int, int]]:
     return sorted(found)
 
 
-@F.pandas_udf(FOUND)
-def candidates_column(texts: pd.Series) -> pd.Series:
+def candidates_column(text: Column) -> Column:
     names = ("start", "kind", "end", "hash")
-    return pd.Series([[dict(zip(names, x, strict=True)) for x in candidates(text)] for text in texts], dtype=object)
+
+    @F.pandas_udf(FOUND)
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(names, x, strict=True)) for x in candidates(text)] for text in texts], dtype=object)
+
+    return of(text)
 
 
 def scan(docs: DataFrame, owner_col: str = "source", repository_col: str = "doc_id", id_col: str = "doc_id", text_col: str = "text", max_owners: int = 2, max_repositories: int = 20) -> DataFrame:
@@ -96,20 +100,23 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x.kind), x.start, x.end)), ",")
 
 
-@F.pandas_udf("string")
-def masked(texts: pd.Series, live: pd.Series) -> pd.Series:
-    """Each text with its secrets replaced by ``[SECRET]``; random-looking strings only if their hashes are in ``live``."""
+def mask(text: str | None, live: set[int]) -> str | None:
+    """``text`` with its secrets replaced by ``[SECRET]``; random-looking strings only if their hashes are in ``live``."""
+    out, at = [], 0
+    for start, kind, end, secret in candidates(text):
+        if kind < KINDS.index("random") or secret in live:
+            if start >= at:
+                out += [text[at:start], "[SECRET]"]
+            at = max(at, end)
+    return "".join([*out, text[at:]]) if out else text
+
 
-    def of(text: str | None, hashes) -> str | None:
-        out, at, known = [], 0, set() if hashes is None else set(hashes)
-        for start, kind, end, secret in candidates(text):
-            if kind < KINDS.index("random") or secret in known:
-                if start >= at:
-                    out += [text[at:start], "[SECRET]"]
-                at = max(at, end)
-        return "".join([*out, text[at:]]) if out else text
+def masked_column(text: Column, live: Column) -> Column:
+    @F.pandas_udf("string")
+    def of(texts: pd.Series, hashes: pd.Series) -> pd.Series:
+        return pd.Series([mask(t, set() if h is None else set(h)) for t, h in zip(texts, hashes, strict=True)], dtype=object)
 
-    return pd.Series([of(*x) for x in zip(texts, live, strict=True)], dtype=object)
+    return of(text, live)
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
@@ -121,4 +128,4 @@ def without_secrets(docs: DataFrame) -> DataFrame:
     random = F.filter("spans", lambda x: x.kind == KINDS.index("random"))
     live = scan(docs).where("doc_id is not null").select("doc_id", F.explode(random).alias("x"))
     live = live.groupBy("doc_id").agg(F.collect_set("x.hash").alias("_live"))
-    return docs.join(live, "doc_id", "left").withColumn("text", masked("text", "_live")).select(docs.columns)
+    return docs.join(live, "doc_id", "left").withColumn("text", masked_column(F.col("text"), F.col("_live"))).select(docs.columns)
