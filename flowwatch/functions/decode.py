@@ -3,8 +3,9 @@
 A payload is decoded only if it is valid UTF-8 and exactly one JSON object
 (surrounding white space allowed). Wrapping the text as the value of a
 one-member object makes Spark's JSON reader reject truncated text, arrays,
-bare literals, a leading byte-order mark and trailing garbage as a whole,
-while a mistyped member still nulls only itself.
+bare literals and a leading byte-order mark as a whole, while a mistyped
+member still nulls only itself. Text after the object could close that
+wrapping early, so the payload must also be the only element of an array.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from flowwatch.schemas import WIRE_COLUMNS, WIRE_SCHEMA
 _WRAPPED_SCHEMA = "w STRUCT<" + ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in WIRE_SCHEMA.fields) + ">"
 
 
+# Names and strings stand in double quotes, as JSON has it.
+_STRICT = {"allowSingleQuotes": "false"}
+
+
 def readable_payload(value: Column) -> Column:
     """The payload as UTF-8 text with invalid bytes replaced by U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
@@ -30,8 +35,9 @@ def wire_record(value: Column) -> Column:
     """
     text = value.cast("string")
     wrapped = F.concat(F.lit('{"w":'), text, F.lit("}"))
-    parsed = F.from_json(wrapped, _WRAPPED_SCHEMA).getField("w")
-    return F.when(F.is_valid_utf8(text), parsed)
+    parsed = F.from_json(wrapped, _WRAPPED_SCHEMA, _STRICT).getField("w")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    return F.when(F.is_valid_utf8(text) & (F.size(elements) == 1), parsed)
 
 
 def _no_record() -> Column:

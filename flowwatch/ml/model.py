@@ -194,12 +194,16 @@ class FittedModel:
 
 
 def fit_threat_model(flows: DataFrame, params: ForestParams = ForestParams(),
-                     partitions: int | None = None) -> FittedModel:
+                     partitions: int = 8) -> FittedModel:
     """Fit the classifier on the training split of ``flows`` and measure it on the test split.
 
     Label: attack_cat exactly as stored. Rows with a null or NaN feature take
     part in neither fit nor test. Metrics: total_rows, train_rows, test_rows
     (before dropping incomplete rows), accuracy and weighted_f1.
+
+    A forest draws its samples per partition. So rows are dealt to a fixed
+    number of ``partitions`` by their content, and the same data gives the same
+    model on any number of cores; raise it for a large export.
     """
     from flowwatch.operators.metrics import accuracy_and_f1, confusion_counts
 
@@ -207,7 +211,8 @@ def fit_threat_model(flows: DataFrame, params: ForestParams = ForestParams(),
     if counts["small"]:
         log.warning("only %d labelled rows; the classifier will not be trustworthy", counts["total_rows"])
     train, test = train_test_split(flows)
-    train = (train.repartition(partitions) if partitions else spread(train)).persist()
+    content = F.xxhash64(*train.columns)
+    train = train.repartition(partitions, content).sortWithinPartitions(content).persist()
     try:
         categories = category_indexer().fit(train)
         labels_model = label_indexer().fit(train)
@@ -284,7 +289,7 @@ def load_model(spark: SparkSession, root: str) -> FittedModel:
     is read to the driver and used as a literal lookup array.
     """
     folder = current_version(spark, root)
-    pipeline = PipelineModel.load(f"{folder}/model")
+    pipeline = PipelineModel.read().session(spark).load(f"{folder}/model")
     rows = spark.read.parquet(f"{folder}/label_map").collect()
     by_code = {int(r["class_key"]): r["class_name"] for r in rows}
     return FittedModel(pipeline=pipeline, labels=[by_code[i] for i in range(len(by_code))])

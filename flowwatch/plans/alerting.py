@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwatch.operators import alerts as A
-from flowwatch.plans.common import table, work_dir
+from flowwatch.plans.common import store_table, table, work_dir
 from flowwatch.sources.stores import harmful_store_current
 from flowwatch.streaming.alerts import AlertState, drain, load_acks, poll_cycle
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return harmful_store_current(table(spark, data_dir, "harmful_writes"))
+    return harmful_store_current(store_table(spark, data_dir, "harmful_writes"))
 
 
 def pending_alerts(spark: SparkSession, data_dir: str, severity: str = A.DEFAULT_SEVERITY) -> DataFrame:
@@ -72,5 +72,5 @@ def alert_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per severity: seconds from a harmful flow's ingestion to its first delivered alert."""
     from flowwatch.operators.audits import alert_delivery_latency as latency
 
-    current = harmful_store_current(table(spark, data_dir, "harmful_writes"), ["log_id", "severity", "ingestion_time"])
+    current = harmful_store_current(store_table(spark, data_dir, "harmful_writes"), ["log_id", "severity", "ingestion_time"])
     return latency(current, table(spark, data_dir, "alert_attempts"))

@@ -8,7 +8,9 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwatch.ml.model import FittedModel, ForestParams, fit_threat_model, save_model
+from flowwatch.schemas import CLASSIFIED_SCHEMA, HARMFUL_WRITE_SCHEMA
 from flowwatch.session import new_work_dir, shared_dir
+from flowwatch.sources.stores import read_optional
 
 # Reporting clock of the jobs: the end of the data's month, in UTC.
 DEFAULT_AS_OF = dt.datetime(2026, 3, 31, 0, 0, 0)
@@ -28,6 +30,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def store_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A flow store's table, empty if the store does not exist yet; one that can't be read is an error."""
+    schema = {"normal_flows": CLASSIFIED_SCHEMA, "harmful_writes": HARMFUL_WRITE_SCHEMA}[name]
+    return read_optional(lambda: table(spark, data_dir, name), spark, schema)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run under the shared working folder."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

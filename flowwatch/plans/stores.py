@@ -9,7 +9,7 @@ from flowwatch.functions.enrich import severity_of
 from flowwatch.operators import audits
 from flowwatch.operators.metrics import prediction_agreement as agreement
 from flowwatch.operators.routing import route, source_position
-from flowwatch.plans.common import table, work_dir
+from flowwatch.plans.common import store_table, table, work_dir
 from flowwatch.schemas import CLASSIFIED_COLUMNS
 from flowwatch.sinks.stores import keyed_upsert, latest_per_log_id, load_harmful_log
 from flowwatch.sources.stores import harmful_store_current as current_docs
@@ -23,7 +23,7 @@ def harmful_store_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_verify_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-of-run check: current harmful documents and stored normal rows."""
-    return audits.store_counts(table(spark, data_dir, "normal_flows"), table(spark, data_dir, "harmful_writes"))
+    return audits.store_counts(store_table(spark, data_dir, "normal_flows"), store_table(spark, data_dir, "harmful_writes"))
 
 
 def harmful_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwatch.schemas import CLASSIFIED_COLUMNS, HARMFUL_WRITE_SCHEMA
+from flowwatch.sources.fs import exists
 
 BATCH_DIR_COLUMN = "batch"
 
@@ -21,18 +22,25 @@ def append_normal(normal: DataFrame, store: str, batch_identity: str | Column, r
 
     Layout: ``<store>/batch=<identity>/proto=<name>/``. ``batch_identity`` is
     one batch's identity, or a column giving each row's batch so that many
-    batches are appended in one write. Dynamic partition overwrite replaces
-    exactly the partitions of the batch identities written, so a retried
-    batch is not stored twice. A rebalance on (batch, proto) lets adaptive
-    execution split a hot protocol over several writers. Returns whether
-    anything was written.
+    batches are appended in one write. Writing one identity again replaces
+    its whole folder, also when the batch now has other protocols or no rows.
+    With a column, dynamic partition overwrite replaces the (batch, proto)
+    partitions written. A rebalance on ``proto`` lets adaptive execution
+    split a hot protocol over several writers. Returns whether rows were
+    written.
     """
-    if rows == 0 or (rows is None and normal.isEmpty()):
+    empty = rows == 0 or (rows is None and normal.isEmpty())
+    if not isinstance(batch_identity, Column):
+        folder = f"{store}/{BATCH_DIR_COLUMN}={batch_identity}"
+        if not empty or exists(normal.sparkSession, folder):
+            normal.select(*CLASSIFIED_COLUMNS).hint("rebalance", "proto").write.mode("overwrite").option(
+                "partitionOverwriteMode", "static").partitionBy("proto").parquet(folder)
+        return not empty
+    if empty:
         return False
-    identity = batch_identity if isinstance(batch_identity, Column) else F.lit(batch_identity)
     (
         normal.select(*CLASSIFIED_COLUMNS)
-        .withColumn(BATCH_DIR_COLUMN, identity.cast("string"))
+        .withColumn(BATCH_DIR_COLUMN, batch_identity.cast("string"))
         .hint("rebalance", BATCH_DIR_COLUMN, "proto")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -67,23 +75,26 @@ def upsert_harmful(batch: DataFrame, store: str, batch_identity: str, write_seq:
     by the caller) is larger than any earlier write of that key. The batch is
     written to ``<store>/batch=<identity>/`` with overwrite, so a retry
     replaces instead of appending. An empty protocol name is stored as null,
-    as the proto-partitioned normal store does. Returns whether anything was
-    written.
+    as the proto-partitioned normal store does. Rows without a ``log_id``
+    don't count. A batch left without rows creates nothing, but clears what
+    an earlier try stored. Returns whether rows were written.
     """
-    if rows == 0 or (rows is None and batch.isEmpty()):
+    folder = f"{store}/{BATCH_DIR_COLUMN}={batch_identity}"
+    empty = rows == 0 or batch.filter(F.col("log_id").isNotNull()).isEmpty()
+    if empty and not exists(batch.sparkSession, folder):
         return False
     out = batch.filter(F.col("log_id").isNotNull()).select(*CLASSIFIED_COLUMNS, write_seq.cast("long").alias("write_seq"))
     out = out.withColumn("proto", F.when(F.col("proto") != F.lit(""), F.col("proto")))
-    out.to(HARMFUL_WRITE_SCHEMA).write.mode("overwrite").parquet(f"{store}/{BATCH_DIR_COLUMN}={batch_identity}")
-    return True
+    out.to(HARMFUL_WRITE_SCHEMA).write.mode("overwrite").parquet(folder)
+    return not empty
 
 
 def keyed_upsert(batch: DataFrame, store: str, batch_identity: str) -> bool:
     """Merge a batch (one row per log_id) into the store so each batch row wins.
 
-    The batch's ``write_seq`` is one more than the largest write already in
-    the store outside this batch's own directory, so applying the same batch
-    again writes exactly the same rows.
+    A new batch's ``write_seq`` is one more than the largest in the store. A
+    batch that is applied again keeps the number it has, so a late retry
+    doesn't push aside what later batches wrote.
     """
     spark = batch.sparkSession
     from flowwatch.sources.stores import harmful_write_log, read_optional
@@ -91,8 +102,9 @@ def keyed_upsert(batch: DataFrame, store: str, batch_identity: str) -> bool:
     log = read_optional(lambda: harmful_write_log(spark, store).select("write_seq", "_metadata.file_path"),
                         spark, "write_seq long, file_path string")
     own = f"/{BATCH_DIR_COLUMN}={batch_identity}/"
-    base = log.filter(~F.col("file_path").contains(own)).agg(F.max("write_seq")).first()[0]
-    return upsert_harmful(batch, store, batch_identity, F.lit((base or 0) + 1))
+    mine = F.col("file_path").contains(own)
+    had, last = log.agg(F.max(F.when(mine, F.col("write_seq"))), F.max("write_seq")).first()
+    return upsert_harmful(batch, store, batch_identity, F.lit(had if had is not None else (last or 0) + 1))
 
 
 def load_harmful_log(writes: DataFrame, store: str, batch_identity: str = "initial") -> None:

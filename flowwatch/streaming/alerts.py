@@ -102,21 +102,32 @@ def drain(spark: SparkSession, current: DataFrame, state: AlertState, severity:
     Sent alerts: (log_id, cycle, cycle_rank). With the outbox as the delivery
     (no ``deliver`` function) nothing can fail, so the cycle of every pending
     flow is fixed up front and all cycles are written at once by
-    ``drain_planned``. Otherwise cycles run one after another, so failed
-    deliveries are selected again; ``current`` is checkpointed once and each
-    cycle re-reads only the acknowledgement log.
+    ``drain_planned``. Otherwise cycles run one after another and try each
+    flow once before any failed one is tried again. The drain ends when such a
+    pass delivered nothing; what is left stays pending for the next poll.
+    ``current`` is checkpointed once and each cycle re-reads only the
+    acknowledgement log.
     """
     if deliver is None and max_cycles is None:
         return drain_planned(spark, current, state, severity, k)
     current = current.checkpoint()
     counts: list[int] = []
     sent: DataFrame | None = None
+    tried, attempts = None, 0
     while max_cycles is None or len(counts) < max_cycles:
-        n, rows = poll_cycle(spark, current, state, severity, k, deliver)
+        untried = current if tried is None else current.join(tried, "log_id", "left_anti")
+        n, rows = poll_cycle(spark, untried, state, severity, k, deliver)
+        if n == 0 and tried is not None:
+            failed = tried.join(acks_scan(spark, state.acks), "log_id", "left_anti").count()
+            if 0 < failed < attempts:
+                tried, attempts = None, 0
+                continue
         counts.append(n)
         log.info("alert cycle %d selected %d", len(counts), n)
         if n == 0:
             break
+        tried = rows.select("log_id") if tried is None else tried.unionByName(rows.select("log_id"))
+        attempts += n
         tagged = rows.select("log_id", F.lit(len(counts)).alias("cycle"), "cycle_rank")
         sent = tagged if sent is None else sent.unionByName(tagged)
     if sent is None:
