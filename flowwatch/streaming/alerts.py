@@ -30,8 +30,8 @@ from flowwatch.operators.alerts import (
 )
 from flowwatch.operators.ranking import global_rank
 from flowwatch.schemas import ACK_SCHEMA, HARMFUL_WRITE_SCHEMA, OUTBOX_SCHEMA
-from flowwatch.sinks.stores import latest_per_log_id
-from flowwatch.sources.stores import acks_scan, read_optional
+from flowwatch.sources.fs import child_dirs, exists
+from flowwatch.sources.stores import acks_scan, harmful_store_optional, read_optional
 
 log = logging.getLogger(__name__)
 
@@ -141,46 +141,57 @@ def drain_planned(spark: SparkSession, current: DataFrame, state: AlertState, se
 
     Cycle i of the loop would select the pending flows ranked 50(i-1)+1 to 50i
     in alert order, so each flow's cycle and cycle_rank follow from its
-    global rank. The outbox rows of cycle i go to ``outbox/cycle=<run>-<i>``
-    and the acknowledgements to ``acks/cycle=<run>-<i>``, as the loop writes
-    them, but in one job each instead of one scan of the backlog per cycle.
+    global rank. All outbox rows of a run are written at once, with their cycle
+    as a column, and so are its acknowledgements. A run that ended between the
+    two is acknowledged first, so none of its alerts goes out again.
     """
+    _finish_last_run(spark, state)
     pending = pending_alerts(current, acks_scan(spark, state.acks), severity)
     ranked = global_rank(pending, alert_order(), "alert_rank")
     total = ranked.count()
     run = _cycle_name().split("=", 1)[1]
     cycle = F.ceil(F.col("alert_rank") / F.lit(k)).cast("int")
     planned = render_alerts(ranked).select(
-        F.concat(F.lit(run + "-"), F.lpad(cycle.cast("string"), 9, "0")).alias("cycle"),
-        cycle.alias("cycle_no"),
+        cycle.alias("cycle"),
         (F.col("alert_rank") - (cycle - 1) * F.lit(k)).cast("int").alias("cycle_rank"),
         "log_id", "subject", "body",
     )
+    sent = spark.createDataFrame([], planned.schema)
     if total:
-        planned.select("cycle", *OUTBOX_SCHEMA.fieldNames()).write.mode("errorifexists").partitionBy("cycle").parquet(
-            f"{state.outbox}/planned={run}")
-        sent = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{state.outbox}/planned={run}")
-        sent.select("log_id", F.current_timestamp().alias("acked_at"), "cycle").write.mode("errorifexists").partitionBy(
-            "cycle").parquet(f"{state.acks}/planned={run}")
+        planned.write.mode("errorifexists").parquet(f"{state.outbox}/planned={run}")
+        sent = spark.read.schema(planned.schema).parquet(f"{state.outbox}/planned={run}")
+        _acknowledge(sent, f"{state.acks}/planned={run}")
     counts = [k] * (total // k) + ([total % k] if total % k else []) + [0]
-    log.info("alert drain: %d alerts in %d cycles, selected per cycle %s", total, len(counts) - 1, counts)
-    sent_rows = planned.select("log_id", F.col("cycle_no").alias("cycle"), "cycle_rank")
-    return counts, sent_rows
+    log.info("alert drain: %d alerts in %d cycles", total, len(counts) - 1)
+    return counts, sent.select("log_id", "cycle", "cycle_rank")
+
+
+def _acknowledge(sent: DataFrame, path: str) -> None:
+    sent.select("log_id", F.current_timestamp().alias("acked_at")).to(ACK_SCHEMA).write.mode("overwrite").parquet(path)
+
+
+def _finish_last_run(spark: SparkSession, state: AlertState) -> None:
+    """Acknowledge the newest planned run if it ended before that; older ones were finished by the runs after them."""
+    runs = [n for n in child_dirs(spark, state.outbox) if n.startswith("planned=")]
+    if runs and not exists(spark, f"{state.acks}/{runs[-1]}/_SUCCESS"):
+        _acknowledge(spark.read.schema(OUTBOX_SCHEMA).parquet(f"{state.outbox}/{runs[-1]}"), f"{state.acks}/{runs[-1]}")
 
 
 class AlertStep:
-    """``foreachBatch`` step of the alert stream: drain the flows a batch of harmful writes made pending."""
+    """``foreachBatch`` step of the alert stream: new harmful writes start a drain of all that is pending.
+
+    It selects from the store's current documents, not from the batch. So a
+    document that was replaced meanwhile is not alerted on, and a flow whose
+    delivery failed is tried again.
+    """
 
-    def __init__(self, state: AlertState, severity: str = DEFAULT_SEVERITY, k: int = DEFAULT_BATCH,
+    def __init__(self, harmful_store: str, state: AlertState, severity: str = DEFAULT_SEVERITY, k: int = DEFAULT_BATCH,
                  deliver: Deliver | None = None):
-        self.state, self.severity, self.k, self.deliver = state, severity, k, deliver
-        self.cycles: list[int] = []
+        self.harmful_store, self.state, self.severity, self.k, self.deliver = harmful_store, state, severity, k, deliver
 
     def __call__(self, writes: DataFrame, batch_id: int) -> None:
         spark = writes.sparkSession
-        latest = latest_per_log_id(writes.select(*HARMFUL_WRITE_SCHEMA.fieldNames()), F.col("write_seq"))
-        counts, _ = drain(spark, latest.drop("write_seq"), self.state, self.severity, self.k, self.deliver)
-        self.cycles.extend(counts)
+        drain(spark, harmful_store_optional(spark, self.harmful_store), self.state, self.severity, self.k, self.deliver)
 
 
 def start_alert_stream(spark: SparkSession, harmful_store: str, state: AlertState, checkpoint: str,
@@ -188,7 +199,7 @@ def start_alert_stream(spark: SparkSession, harmful_store: str, state: AlertStat
                        interval: str = "30 seconds", available_now: bool = False) -> StreamingQuery:
     """Alert continuously on new harmful writes (a file stream over the store's batch folders)."""
     writes = spark.readStream.schema(HARMFUL_WRITE_SCHEMA).parquet(f"{harmful_store}/batch=*")
-    writer = writes.writeStream.foreachBatch(AlertStep(state, severity, k, deliver)).option(
+    writer = writes.writeStream.foreachBatch(AlertStep(harmful_store, state, severity, k, deliver)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -6,6 +6,7 @@ All flows and payloads here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from flowwatch.functions.decode import wire_record
 from flowwatch.plans import alerting, reporting, stores as store_jobs
-from flowwatch.schemas import CLASSIFIED_SCHEMA, MESSAGE_SCHEMA
+from flowwatch.schemas import CLASSIFIED_SCHEMA, MESSAGE_SCHEMA, ROLLUP_SCHEMA, WIRE_SCHEMA
+from flowwatch.sinks.rollup_table import SnapshotRollupTable
 from flowwatch.sinks.stores import append_normal, keyed_upsert, upsert_harmful
-from flowwatch.sources.stores import harmful_store_optional, normal_store_optional
+from flowwatch.sources.stores import acks_scan, harmful_store_optional, normal_store_optional
 from flowwatch.sources.topic import FileTopic
-from flowwatch.streaming.alerts import AlertState, drain
+from flowwatch.streaming.alerts import AlertState, AlertStep, drain, outbox_scan
+from flowwatch.streaming.route import BatchRouter, RouteStores, backfill, read_stores
 
 
 def flows(spark, *rows: dict):
@@ -79,3 +82,75 @@ def test_a_missing_store_counts_as_empty(spark, sf, tmp_dir, present):
     assert reporting.hourly_rollup_refresh(spark, tmp_dir).count() > 0
     assert store_jobs.store_verify_counts(spark, tmp_dir).count() > 0
     assert alerting.alert_poll_cycle(spark, tmp_dir).isEmpty() == (present == "normal_flows")
+
+
+def messages(spark, start: int, *categories: str):
+    """Topic records of made-up flows in two topic partitions, with offsets from ``start``."""
+    numbers = {f.name: 1 for f in WIRE_SCHEMA.fields if f.dataType.typeName() != "string"}
+    payload = lambda key, category: json.dumps(numbers | {"log_id": key, "proto": "tcp", "attack_cat": category}).encode()
+    when = dt.datetime(2026, 3, 1)
+    rows = [(None, payload(f"{p}-{start + i}", c), "t", p, start + i, when, 0) for p in (0, 1) for i, c in enumerate(categories)]
+    return spark.createDataFrame(rows, MESSAGE_SCHEMA)
+
+
+def stored(spark, stores):
+    return sorted((r.log_id, r.store) for r in read_stores(spark, stores).collect())
+
+
+def test_a_backfill_replaces_what_the_stream_stored(spark, tmp_dir):
+    stores = RouteStores(f"{tmp_dir}/n", f"{tmp_dir}/h", f"{tmp_dir}/m")
+    first, second, third = messages(spark, 0, "Normal", "DoS"), messages(spark, 2, "Normal"), messages(spark, 3, "Worms", "Normal")
+    for i, batch in enumerate((first, second)):
+        BatchRouter(stores)(batch, i)
+    topic = first.union(second).union(third)
+    counts = backfill(topic, stores, records=1)
+    assert counts["records"] == 10 and counts["normal"] == 6 and counts["harmful"] == 4
+    sides = ["normal", "harmful", "normal", "harmful", "normal"]
+    assert stored(spark, stores) == [(f"{p}-{i}", side) for p in (0, 1) for i, side in enumerate(sides)]
+    backfill(topic, stores, classifier=lambda flows: flows.withColumn("threat_label", F.lit("DoS")))
+    assert stored(spark, stores) == [(f"{p}-{i}", "harmful") for p in (0, 1) for i in range(5)]
+
+
+def test_a_batch_that_the_topic_dropped_in_part_stays_stored(spark, tmp_dir):
+    stores = RouteStores(f"{tmp_dir}/n", f"{tmp_dir}/h", f"{tmp_dir}/m")
+    topic = messages(spark, 0, "Normal", "Normal", "DoS")
+    BatchRouter(stores)(topic, 0)
+    before = stored(spark, stores)
+    assert backfill(topic.where("offset > 0"), stores)["records"] == 0
+    assert stored(spark, stores) == before
+
+
+def test_an_interrupted_run_is_acknowledged_and_not_sent_again(spark, tmp_dir):
+    current = flows(spark, {"log_id": "a", "severity": "HIGH", "alerted": False, "is_harmful": True})
+    state = AlertState(f"{tmp_dir}/outbox", f"{tmp_dir}/acks")
+    drain(spark, current, state)
+    interrupted = AlertState(state.outbox, f"{tmp_dir}/acks-never-written")
+    assert drain(spark, current, interrupted)[0] == [0]
+    assert outbox_scan(spark, state).count() == 1
+
+
+def test_a_failed_delivery_is_tried_again_when_other_flows_arrive(spark, tmp_dir):
+    store, state = f"{tmp_dir}/harmful", AlertState(f"{tmp_dir}/outbox", f"{tmp_dir}/acks")
+    relay_down = [True]
+    step = AlertStep(store, state, deliver=lambda rows: rows.select("log_id").where(F.lit(not relay_down[0])))
+    for i, log_id in enumerate("ab"):
+        write = flows(spark, {"log_id": log_id, "severity": "HIGH", "alerted": False, "is_harmful": True})
+        upsert_harmful(write, store, str(i), F.lit(i))
+        step(write, i)
+        relay_down[0] = False
+    assert sorted(r.log_id for r in acks_scan(spark, state.acks).collect()) == ["a", "b"]
+
+
+def test_the_rollup_table_refuses_rows_against_its_rules(spark, tmp_dir):
+    row = lambda protocol: spark.createDataFrame([(dt.datetime(2026, 3, 1), protocol, "DoS", 1, 1, 1, 1.0)], ROLLUP_SCHEMA)
+    table = SnapshotRollupTable(tmp_dir)
+    table.replace(row("tcp"))
+    for wrong in (row("x" * 33), row(None), row("udp").union(row("udp"))):
+        with pytest.raises(ValueError, match="rule"):
+            table.replace(wrong)
+    assert [r.protocol for r in table.read(spark).collect()] == ["tcp"]
+
+
+def test_the_threat_summary_reads_only_its_hours_of_normal_flows(spark, sf):
+    plan = reporting.threat_summary(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ingestion_time" in plan
