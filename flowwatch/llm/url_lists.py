@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowwatch.llm.tables import written
+
 
 def host_of(url: Column) -> Column:
     """Lower-cased host of a URL without user, port and final dot; null if there is none."""
@@ -62,7 +64,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url"
     """
     captures = captures.drop("host", "verdict", "domain", "listed_since").withColumn("host", host_of(F.col(url_col)))
     hosts = captures.where("host is not null").select("host").distinct()
-    times = host_timelines(hosts, validity_intervals(entries)).withColumnsRenamed({"host": "_host", "since": "_since", "until": "_until", "valid_from": "listed_since"})
+    # Read back from a table, the timelines are dealt out anew for the join, which can then split a host with very many captures.
+    times = written(host_timelines(hosts, validity_intervals(entries)), "timelines").withColumnsRenamed({"host": "_host", "since": "_since", "until": "_until", "valid_from": "listed_since"})
     at = F.col(time_col)
     asof = (F.col("host") == F.col("_host")) & (at >= F.col("_since")) & (F.col("_until").isNull() | (at < F.col("_until")))
     return captures.join(times, asof, "left").drop("_host", "_since", "_until")
