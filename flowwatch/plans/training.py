@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwatch.ml import model as M
+from flowwatch.operators.drift import feature_drift
 from flowwatch.plans.common import table, trained_model, work_dir
-from flowwatch.schemas import CATEGORICAL_COLUMNS
+from flowwatch.plans.ingest import flow_cleaning
+from flowwatch.schemas import CATEGORICAL_COLUMNS, NUMERIC_FEATURES
 
 _MODEL_COLUMNS = ["proto_idx", "service_idx", "state_idx", "label_idx", "features", "rawPrediction", "probability",
                   "prediction"]
@@ -87,3 +89,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     first = first.drop(*[c for c in _MODEL_COLUMNS if c != "prediction"], *[c for c in first.columns if c.endswith("__finite")])
     both = loaded.pipeline.transform(first)
     return both.select("id", F.col("prediction_fitted").cast("int"), F.col("prediction").cast("int").alias("prediction_loaded"))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the live traffic is from the rows the classifier was trained on."""
+    train, _ = M.train_test_split(_training(spark, data_dir))
+    return feature_drift(train, flow_cleaning(spark, data_dir), NUMERIC_FEATURES, CATEGORICAL_COLUMNS)
