@@ -1,13 +1,14 @@
 """Training documents that contain test items, word for word or edited.
 
-Short runs of words that an item and a passage have in common are seeds. Rare
-seeds join passages to items, and Smith-Waterman alignment then scores how much
-of the item the passage holds, in order, allowing for changed, missing and
-added words.
+Short runs of words that an item and a passage have in common are seeds. They
+join passages to items, crowded ones only together with a rare word of the item,
+and Smith-Waterman alignment then scores how much of the item the passage holds,
+in order, allowing for changed, missing and added words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,17 @@ def runs(words: np.ndarray, length: int) -> np.ndarray:
     return (total * MIX) ^ (total >> np.uint64(29))
 
 
+def beside(seeds: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of seeds together with single words."""
+    total = seeds * STEP + words
+    return (total * MIX) ^ (total >> np.uint64(29))
+
+
+def needed(length: int, similarity: float) -> int:
+    """How many of an item's ``length`` words a passage must hold, since no alignment scores more than its equal words."""
+    return math.ceil(length * similarity - 1e-6)
+
+
 def align(item: np.ndarray, passage: np.ndarray, edit: float) -> tuple[float, int]:
     """Best local alignment: equal words count 1, each changed, missing or added word costs ``edit``. With the word where it ends."""
     steps = edit * np.arange(len(passage) + 1)
@@ -52,9 +64,10 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, see
     Case and punctuation are ignored. Items with the same text count as one,
     under the smallest ``item_id``; items without words match nothing, and
     neither do null and empty documents. Items shorter than a seed must occur
-    word for word. A seed is left out for an item if it occurs in more than
-    ``common`` passages and over four times as many as the item's median seed,
-    so an item keeps at least half of its seeds however often it was copied.
+    word for word. Every passage that shares a seed with an item and can reach
+    ``similarity`` is aligned. A seed is crowded for an item if it occurs in
+    more than ``common`` passages and over four times as many as the item's
+    median seed; this only decides how pairs are found, not which.
     """
 
     @F.pandas_udf("array<bigint>")
@@ -83,12 +96,18 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, see
     spread = met.groupBy("seed").agg(F.count("*").alias("passages"))
     rated = seeds.join(spread, "seed")
     usual = rated.groupBy("item_id").agg(F.median("passages").alias("usual"))
-    rare = rated.join(usual, "item_id").where(F.col("passages") <= F.greatest(F.lit(common), 4 * F.col("usual"))).select("seed", "item_id").distinct()
-    pairs = met.join(written(rare, "rare"), "seed").select("passage", "item_id").distinct()
+    crowded = F.col("passages") > F.greatest(F.lit(common), 4 * F.col("usual"))
+    rated = written(rated.join(usual, "item_id").select("seed", "item_id", crowded.alias("crowded")).distinct(), "rated")
+    pairs = met.join(rated.where("not crowded"), "seed").select("passage", "item_id")
+    pairs = pairs.unionByName(_pairs_in_crowds(passages, items, rated.where("crowded"), similarity)).distinct()
 
     @F.pandas_udf("struct<similarity:double, word_end:int>")
     def aligned(found: pd.Series, passage: pd.Series) -> pd.DataFrame:
-        rows = [(score / len(item), end) for item, (score, end) in ((i, align(i, p, edit)) for i, p in zip(found, passage, strict=True))]
+        rows = []
+        for item, words in zip(found, passage, strict=True):
+            enough = np.isin(item, words).sum() >= needed(len(item), similarity)
+            score, end = align(item, words, edit) if enough else (0.0, 0)
+            rows.append((score / len(item), end))
         return pd.DataFrame(rows, columns=["similarity", "word_end"])
 
     scored = pairs.join(items, "item_id").join(passages.drop("seeds"), "passage").select(id_col, "item_id", aligned("item", "words").alias("x"))
@@ -96,6 +115,62 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, see
     return best.select(id_col, "item_id", "x.*").where(F.col("similarity") >= similarity)
 
 
+def _pairs_in_crowds(passages: DataFrame, items: DataFrame, crowded: DataFrame, similarity: float) -> DataFrame:
+    """(``passage``, ``item_id``) of passages that share a ``crowded`` seed with an item and may hold enough of it.
+
+    A passage that reaches ``similarity`` lacks only so many of the item's
+    words. Of one word more than that, it holds at least one, whichever they
+    are. So the item's rarest words are taken, and a crowded seed together with
+    one of them finds every such passage without pairing the whole crowd.
+    """
+    bits = _seed_filter(crowded)
+
+    def in_crowds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for passage, words, seeds in zip(batch["passage"], batch["words"], batch["seeds"], strict=True):
+                if len(own := seeds[_maybe(bits, seeds.view(np.uint64))]):
+                    rows.append((passage, np.unique(words), own))
+            yield pd.DataFrame(rows, columns=["passage", "words", "seeds"])
+
+    crowds = passages.select("passage", "words", "seeds").mapInPandas(in_crowds, "passage long, words array<bigint>, seeds array<bigint>")
+    crowds = written(crowds, "crowds")
+    held = written(crowds.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("held")), "held")
+
+    @F.pandas_udf("bigint")
+    def key_of(seeds: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series(beside(seeds.to_numpy(np.int64).view(np.uint64), words.to_numpy(np.int64).view(np.uint64)).view(np.int64))
+
+    @F.pandas_udf("int")
+    def spare(lengths: pd.Series) -> pd.Series:
+        return lengths.map(lambda n: min(n, n - needed(n, similarity) + 1))
+
+    words = items.join(crowded.select("item_id").distinct(), "item_id").select("item_id", F.explode("item").alias("word"))
+    words = words.join(held, "word", "left").select("item_id", F.struct(F.coalesce("held", F.lit(0)).alias("held"), "word").alias("x"))
+    words = words.groupBy("item_id").agg(F.sort_array(F.collect_list("x")).alias("x"))
+    words = words.select("item_id", F.explode(F.array_distinct(F.slice("x", F.lit(1), spare(F.size("x"))))).alias("x"))
+    keys = written(crowded.join(words, "item_id").select("item_id", key_of("seed", "x.word").alias("key")), "keys")
+    wanted = _seed_filter(keys.select(F.col("key").alias("seed")))
+
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids, found = [], [np.zeros(0, np.int64)]
+            for passage, words, seeds in zip(batch["passage"], batch["words"], batch["seeds"], strict=True):
+                for seed in seeds.view(np.uint64)[:, None]:
+                    keys = beside(seed, words.view(np.uint64))
+                    found.append(keys[_maybe(wanted, keys)].view(np.int64))
+                    ids += [passage] * len(found[-1])
+            yield pd.DataFrame({"passage": ids, "key": np.concatenate(found)})
+
+    return crowds.mapInPandas(keyed, "passage long, key long").join(keys, "key").select("passage", "item_id")
+
+
+def _maybe(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of the hashes whose bit is set in a filter."""
+    top = hashes >> np.uint64(64 - FILTER_BITS)
+    return np.flatnonzero((bits[top >> np.uint64(3)] >> (np.uint8(7) - (top & np.uint64(7)).astype(np.uint8))) & 1)
+
+
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """One bit for each value of a seed's upper bits, set if some seed has it."""
 
@@ -123,8 +198,7 @@ def _passages(batches: Iterator[pd.DataFrame], bits: np.ndarray, lengths: list[i
             at, found = [], []
             for length in lengths:
                 h = runs(words, length)
-                top = h >> np.uint64(64 - FILTER_BITS)
-                hit = np.flatnonzero((bits[top >> np.uint64(3)] >> (np.uint8(7) - (top & np.uint64(7)).astype(np.uint8))) & 1)
+                hit = _maybe(bits, h)
                 at.append(hit)
                 found.append(h[hit])
             at, found = np.concatenate(at), np.concatenate(found)
