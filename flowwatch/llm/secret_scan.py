@@ -66,14 +66,15 @@ def candidates_column(text: Column) -> Column:
     return of(text)
 
 
-def scan(docs: DataFrame, owner_col: str = "source", repository_col: str = "doc_id", id_col: str = "doc_id", text_col: str = "text", max_owners: int = 2, max_repositories: int = 20) -> DataFrame:
+def scan(docs: DataFrame, owner_col: str = "source", repository_col: str = "doc_id", id_col: str = "doc_id", text_col: str = "text", max_owners: int = 2) -> DataFrame:
     """One row per row of ``docs``: its id and ``spans``, an array of (start, kind, end, hash, owners, repositories, live).
 
     Kinds are named in ``KINDS``. Assignments, access keys and long hex
     strings are always listed. Strings that merely look random are listed
-    only if they are live: held by at most ``max_owners`` owners and
-    ``max_repositories`` repositories in the whole corpus. Null and empty
-    texts have no spans. A null owner counts as one owner.
+    only if they are live: held by at most ``max_owners`` owners in the whole
+    corpus, in however many repositories, since copies within one owner don't
+    make a credential public. Null and empty texts have no spans. A null owner
+    counts as one owner.
     """
     scanned = docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -87,8 +88,7 @@ def scan(docs: DataFrame, owner_col: str = "source", repository_col: str = "doc_
     held = each.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))
     held = held.groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
     held = held.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
-    judged = each.join(held, "hash").withColumn("live", live).where(f"live or kind < {KINDS.index('random')}")
+    judged = each.join(held, "hash").withColumn("live", F.col("owners") <= max_owners).where(f"live or kind < {KINDS.index('random')}")
     spans = judged.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "hash", "owners", "repositories", "live"))).alias("spans"))
     empty = F.array().cast(spans.schema["spans"].dataType)
     return scanned.join(spans, "row", "left").select(F.col("id").alias(id_col), F.coalesce("spans", empty).alias("spans"))
