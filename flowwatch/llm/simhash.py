@@ -127,24 +127,33 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col
     texts have fingerprint 0 and are near copies of each other. Rows with a
     null id get a component like any other; repeated rows stay repeated.
     """
+    return _grouped(docs, shingle, max_bits, id_col, text_col).drop("component")
+
+
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``near_duplicates`` with ``component``, a fingerprint that names the component even if ids repeat."""
     prints = written(docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle).alias("fp")), "fingerprints")
     groups = written(prints.groupBy("fp").agg(F.min("id").alias("first")), "groups")
     parts = smallest_reachable(linked_fingerprints(groups.select("fp"), max_bits)).withColumnRenamed("node", "fp")
     groups = groups.join(parts, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    found = written(groups.join(least, "component").select("fp", "component_id"), "components")
-    return prints.join(found, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+    found = written(groups.join(least, "component").select("fp", "component", "component_id"), "components")
+    return prints.join(found, "fp").select(F.col("id").alias(id_col), "fp", "component", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest ``doc_id``.
 
-    Of rows that share a ``doc_id`` one stays. Rows without a ``doc_id`` can't
-    be told apart and stay.
+    Rows that share a ``doc_id`` but belong to different groups are judged one
+    by one. Rows without a ``doc_id`` can't be told apart and stay.
     """
-    found = near_duplicates(docs, shingle, max_bits)
-    copies = found.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    if found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    found = _grouped(docs, shingle, max_bits).where("doc_id is not null")
+    copies = found.where("doc_id != component_id").select("doc_id")
+    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs.join(copies.distinct(), "doc_id", "left_anti").select(docs.columns)
+    repeated = written(repeated, "repeated")
+    kept = docs.join(copies.unionByName(repeated).distinct(), "doc_id", "left_anti").select(docs.columns)
+    first = found.where("doc_id = component_id").groupBy("component", "doc_id").agg(F.min("fp").alias("_fp")).select("doc_id", "_fp")
+    again = docs.join(repeated, "doc_id", "left_semi").withColumn("_fp", fingerprint_column(F.col("text"), shingle))
+    return kept.unionByName(again.join(first, ["doc_id", "_fp"], "left_semi").dropDuplicates(["doc_id", "_fp"]).select(docs.columns))
