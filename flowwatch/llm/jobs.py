@@ -12,7 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwatch.llm import context_mixing, decontamination, embedding_links, language_id, mixing, secret_scan, simhash, token_counts, toxicity
+from flowwatch.llm import (
+    context_mixing,
+    decontamination,
+    embedding_links,
+    exact_copies,
+    language_id,
+    mixing,
+    ranked_search,
+    secret_scan,
+    simhash,
+    token_alignment,
+    token_counts,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +107,20 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
     n = token_counts.token_count(F.col("text"), path, token_counts.frequent_pieces(docs, path))
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document; the files default to two in ``TOKENIZER_DIR``."""
+    first = first or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    second = second or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.alignment_statistics(table(spark, data_dir, "documents"), first, second)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the same text up to white space; one of each group is kept."""
+    return exact_copies.exact_duplicates(table(spark, data_dir, "documents"))
