@@ -6,6 +6,8 @@ session is configured for.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -45,3 +47,43 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) if it does not exist."""
     fs, hpath = _fs_path(spark, path)
     fs.mkdirs(hpath)
+
+
+def child_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the plain files directly under ``path``, in order; empty if it is missing."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if it is missing."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file in one step; an error (FileAlreadyExistsException) if it exists."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    fs, target = _fs_path(spark, path)
+    fs.mkdirs(target.getParent())
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    try:
+        context.rename(draft, target, sc._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+    except Exception:
+        fs.delete(draft, False)
+        raise

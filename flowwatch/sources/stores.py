@@ -1,9 +1,9 @@
 """Readers of the two flow stores and the alert bookkeeping tables.
 
-The normal store is Parquet partitioned by ``proto`` (optionally below a
-per-batch directory level that the writer uses for idempotent appends). The
-harmful store is an append-only write log whose current document per
-``log_id`` is the write with the largest ``write_seq``.
+The normal store is Parquet partitioned by ``proto``, below a folder for each
+write. The harmful store is an append-only write log whose current document per
+``log_id`` is the write with the largest ``write_seq``. Stores with a list of live
+folders are read by it (see ``flowwatch.sources.live``), others whole.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from flowwatch.schemas import (
     CLASSIFIED_SCHEMA,
     HARMFUL_WRITE_SCHEMA,
 )
+from flowwatch.sources.live import live_list, read_folders
 
 
 class StoreMissing(Exception):
@@ -54,17 +55,23 @@ def normal_store_scan(spark: SparkSession, path: str) -> DataFrame:
     a null or empty protocol reads back as null. Columns come out in store
     order, not partition-last order.
     """
+    if live := live_list(spark, path):
+        return read_folders(spark, path, live.folders).select(*CLASSIFIED_COLUMNS)
     df = spark.read.schema(CLASSIFIED_SCHEMA).option("basePath", path).parquet(path)
     return df.select(*CLASSIFIED_COLUMNS)
 
 
 def normal_store_optional(spark: SparkSession, path: str) -> DataFrame:
     """``normal_store_scan``, or an empty frame when the store does not exist."""
+    if live_list(spark, path):
+        return normal_store_scan(spark, path)
     return read_optional(lambda: normal_store_scan(spark, path), spark, CLASSIFIED_SCHEMA)
 
 
 def harmful_write_log(spark: SparkSession, path: str) -> DataFrame:
     """Every write of a harmful store directory (23 columns plus ``write_seq``)."""
+    if live := live_list(spark, path):
+        return read_folders(spark, path, live.folders)
     return spark.read.schema(HARMFUL_WRITE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
@@ -87,8 +94,13 @@ def harmful_store_current(writes: DataFrame, columns: list[str] | None = None) -
 
 
 def harmful_store_optional(spark: SparkSession, path: str) -> DataFrame:
-    """Current harmful documents of a store directory, empty when it does not exist."""
-    return read_optional(lambda: harmful_store_current(harmful_write_log(spark, path)), spark, CLASSIFIED_SCHEMA)
+    """Current harmful documents of a store directory, empty when it does not exist.
+
+    A current write that is not harmful marks a flow that moved to the normal
+    store; it is no document.
+    """
+    read = lambda: harmful_store_current(harmful_write_log(spark, path)).where(F.coalesce("is_harmful", F.lit(True)))
+    return read() if live_list(spark, path) else read_optional(read, spark, CLASSIFIED_SCHEMA)
 
 
 def acks_scan(spark: SparkSession, path: str) -> DataFrame:

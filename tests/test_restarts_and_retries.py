@@ -20,7 +20,7 @@ from flowwatch.sinks.stores import append_normal, keyed_upsert, upsert_harmful
 from flowwatch.sources.stores import acks_scan, harmful_store_optional, normal_store_optional
 from flowwatch.sources.topic import FileTopic
 from flowwatch.streaming.alerts import AlertState, AlertStep, drain, outbox_scan
-from flowwatch.streaming.route import BatchRouter, RouteStores, backfill, read_stores
+from flowwatch.streaming.route import BatchRouter, RouteStores, backfill, read_stores, start_route_stream
 
 
 def flows(spark, *rows: dict):
@@ -111,13 +111,67 @@ def test_a_backfill_replaces_what_the_stream_stored(spark, tmp_dir):
     assert stored(spark, stores) == [(f"{p}-{i}", "harmful") for p in (0, 1) for i in range(5)]
 
 
-def test_a_batch_that_the_topic_dropped_in_part_stays_stored(spark, tmp_dir):
+def test_records_that_the_topic_dropped_stay_stored(spark, tmp_dir):
     stores = RouteStores(f"{tmp_dir}/n", f"{tmp_dir}/h", f"{tmp_dir}/m")
     topic = messages(spark, 0, "Normal", "Normal", "DoS")
     BatchRouter(stores)(topic, 0)
     before = stored(spark, stores)
-    assert backfill(topic.where("offset > 0"), stores)["records"] == 0
+    assert backfill(topic.where("offset > 0"), stores)["records"] == 4
     assert stored(spark, stores) == before
+    backfill(topic.where("offset > 0"), stores, classifier=lambda flows: flows.withColumn("threat_label", F.lit("Worms")))
+    assert stored(spark, stores) == [(f"{p}-{i}", "normal" if i == 0 else "harmful") for p in (0, 1) for i in range(3)]
+
+
+def test_a_fresh_checkpoint_stores_nothing_twice(spark, tmp_dir):
+    """The first run ends between its two writes; the second cuts other batches and starts anew."""
+    stores = RouteStores(f"{tmp_dir}/n", f"{tmp_dir}/h")
+    topic = messages(spark, 0, "Normal", "DoS", "Normal", "Normal", "Worms", "Normal", "DoS")
+    BatchRouter(stores)(topic.where("offset < 3"), 0)
+
+    class Dies(BatchRouter):
+        def write_harmful(self, harmful, *batch):
+            raise RuntimeError("simulated crash")
+
+    with pytest.raises(RuntimeError):
+        Dies(stores)(topic.where("offset between 3 and 5"), 1)
+    for first, last in ((0, 1), (2, 4), (5, 6)):
+        BatchRouter(stores)(topic.where(F.col("offset").between(first, last)), first)
+        rows = stored(spark, stores)
+        assert len(rows) == len(set(rows))
+    clean = RouteStores(f"{tmp_dir}/n2", f"{tmp_dir}/h2")
+    BatchRouter(clean)(topic, 0)
+    assert stored(spark, stores) == stored(spark, clean)
+    assert read_stores(spark, stores).exceptAll(read_stores(spark, clean)).isEmpty()
+
+
+def test_a_retried_batch_keeps_its_processing_time(spark, tmp_dir):
+    topic = FileTopic(f"{tmp_dir}/topic")
+    messages(spark, 0, "Normal", "DoS").write.parquet(topic.path)
+    stores, times = RouteStores(f"{tmp_dir}/n", f"{tmp_dir}/h"), []
+
+    class Dies(BatchRouter):
+        def write_harmful(self, harmful, *batch):
+            times.extend(r[0] for r in harmful.select("ingestion_time").distinct().collect())
+            if len(times) == 1:
+                raise RuntimeError("simulated crash")
+            return super().write_harmful(harmful, *batch)
+
+    for _ in range(2):
+        query = start_route_stream(spark, topic, stores, f"{tmp_dir}/checkpoint", router=Dies(stores), clock=F.current_timestamp(), available_now=True)
+        try:
+            query.awaitTermination()
+        except Exception:
+            assert len(times) == 1
+    assert len(times) == 2 and times[0] == times[1]
+    assert {r.ingestion_time for r in read_stores(spark, stores).collect()} == set(times)
+
+
+@pytest.mark.parametrize("written, strict, lenient", [("3.0", None, 3), ("1e2", None, 100), ("3.5", None, None), ('"3"', None, None), ("7", 7, 7), ("3e10", None, None), ("true", None, None)])
+def test_integers_in_other_notations(spark, written, strict, lenient):
+    row = spark.createDataFrame([('{"spkts":%s,"dur":"+INF","rate":-Infinity,"sload":+Infinity,"proto":"+INF"}' % written,)], "value string")
+    for way, want in ((False, strict), (True, lenient)):
+        found = row.select(wire_record(F.col("value"), way).alias("r")).first().r
+        assert (found.spkts, found.dur, found.rate, found.sload, found.proto) == (want, None, float("-inf"), None, "+INF")
 
 
 def test_an_interrupted_run_is_acknowledged_and_not_sent_again(spark, tmp_dir):

@@ -74,8 +74,8 @@ class _Crash(BatchRouter):
         super().__init__(stores)
         self.at, self.n = at, 0
 
-    def write_normal(self, normal, identity, rows):
-        done = super().write_normal(normal, identity, rows)
+    def write_normal(self, normal, *batch):
+        done = super().write_normal(normal, *batch)
         self.n += 1
         if self.n == self.at:
             raise RuntimeError("made-up crash for the test")
