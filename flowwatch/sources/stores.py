@@ -71,7 +71,7 @@ def normal_store_optional(spark: SparkSession, path: str) -> DataFrame:
 def harmful_write_log(spark: SparkSession, path: str) -> DataFrame:
     """Every write of a harmful store directory (23 columns plus ``write_seq``)."""
     if live := live_list(spark, path):
-        return read_folders(spark, path, live.folders)
+        return read_folders(spark, path, live.folders).drop("batch")
     return spark.read.schema(HARMFUL_WRITE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
