@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flowwatch.functions.cleaning import clean_flows, features_complete
 from flowwatch.functions.decode import decode_messages, readable_payload, unparseable
 from flowwatch.functions.enrich import classify, harmful_flag
+from flowwatch.schemas import CLASSIFIED_COLUMNS
 
 Classifier = Callable[[DataFrame], DataFrame]
 
@@ -67,6 +68,25 @@ def route_decoded(decoded: DataFrame, classifier: Classifier = label_classifier)
     return classify(scored, F.col("threat_label"), keep=("partition", "offset"))
 
 
+def repaired_flows(messages: DataFrame) -> DataFrame:
+    """Records whose stored row changes when whole integers are read in any notation.
+
+    Output: partition, offset, ``change`` ('added' if the record was dropped
+    before, else 'corrected'), the store and the 23 columns of the new row.
+    Harmful rows without a log_id are never stored and left out.
+    """
+    row = F.when(~F.col("is_harmful") | F.col("log_id").isNotNull(), F.struct(*CLASSIFIED_COLUMNS))
+    before, now = (
+        route_decoded(decode_messages(messages, lenient=lenient)).select("partition", "offset", row.alias(name)).where(F.col(name).isNotNull())
+        for lenient, name in ((False, "before"), (True, "now"))
+    )
+    changed = now.join(before.distinct(), ["partition", "offset"], "left").where(~F.col("now").eqNullSafe(F.col("before")))
+    return changed.select(
+        "partition", "offset", F.when(F.col("before").isNull(), "added").otherwise("corrected").alias("change"),
+        F.when(F.col("now.is_harmful"), "harmful").otherwise("normal").alias("store"), "now.*",
+    )
+
+
 def with_reject_reason(decoded: DataFrame) -> DataFrame:
     """Decoded records with their reject ``reason`` (null when routed)."""
     return decoded.withColumn("reason", reject_reason(decoded))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowwatch.functions.times import instant
 from flowwatch.schemas import FLOW_COLUMNS, MESSAGE_COLUMNS
 from flowwatch.sources.topic import FileTopic, KafkaTopic, Topic
 
@@ -38,14 +39,13 @@ def encode_messages(flows: DataFrame, published_at: Column | dt.datetime, key_co
     decimal point. Column types come from the table, so a column with a blank
     is never turned into floats.
     """
-    ts = published_at if isinstance(published_at, Column) else F.lit(published_at).cast("timestamp")
     doubles = set(_double_fields(flows))
     key = F.col(key_column).cast("string")
     if run_tag is not None:
         key = F.concat(key, F.lit(f"-{run_tag}"))
     fields = [
         (F.when(~F.isnan(F.col(c)), F.col(c)) if c in doubles else F.col(c)).alias(c) for c in FLOW_COLUMNS
-    ] + [key.alias("log_id"), F.date_format(ts, ISO_MICROS_UTC).alias("producer_timestamp")]
+    ] + [key.alias("log_id"), F.date_format(instant(published_at), ISO_MICROS_UTC).alias("producer_timestamp")]
     text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     if doubles:
         names = "|".join(sorted(doubles))
@@ -110,8 +110,6 @@ def publish(messages: DataFrame, topic: Topic, broker_time: Column | dt.datetime
         writer.save()
         return
     spark = messages.sparkSession
-    bt = broker_time if isinstance(broker_time, Column) else (
-        F.lit(broker_time).cast("timestamp") if broker_time is not None else F.current_timestamp()
-    )
+    bt = instant(broker_time) if broker_time is not None else F.current_timestamp()
     records = _file_records(messages, topic, topic.end_offsets(spark), bt)
     records.write.mode("append").parquet(topic.path)

@@ -2,10 +2,12 @@
 
 A cycle selects the oldest pending flows of one severity (50 by default),
 writes one rendered alert each to the outbox, and appends an acknowledgement
-for each delivered alert. The selection is materialised in the outbox before
-any acknowledgement is derived from it, so lazy re-evaluation cannot pick
-other flows. Writing to the outbox counts as delivery unless a ``deliver``
-function reports which alerts actually went out; the others stay pending.
+for each delivered alert. The selection is checkpointed before any
+acknowledgement is derived from it, so lazy re-evaluation cannot pick other
+flows. Writing to the outbox counts as delivery unless a ``deliver`` function
+reports which alerts actually went out; the others stay pending. The outbox has
+one row per flow: a flow selected again, after a failed delivery or a crash,
+keeps the row it has.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flowwatch.operators.alerts import (
@@ -35,16 +38,18 @@ from flowwatch.sources.stores import acks_scan, harmful_store_optional, read_opt
 
 log = logging.getLogger(__name__)
 
-# Takes the cycle's outbox rows, returns the log_ids that were delivered.
+TRIES = "log_id string, delivered boolean"
+# Takes the cycle's alerts (with ``try_number`` where tries are logged), returns the log_ids that were delivered.
 Deliver = Callable[[DataFrame], DataFrame]
 
 
 @dataclass
 class AlertState:
-    """The service's two append-only tables."""
+    """The service's append-only tables; ``tries``, if given, logs each try to deliver an alert."""
 
     outbox: str
     acks: str
+    tries: str | None = None
 
 
 def _cycle_name() -> str:
@@ -65,34 +70,80 @@ def outbox_scan(spark: SparkSession, state: AlertState) -> DataFrame:
     )
 
 
+def tries_scan(spark: SparkSession, state: AlertState) -> DataFrame:
+    """Every try so far to deliver an alert: (log_id, delivered)."""
+    return read_optional(
+        lambda: spark.read.schema(TRIES).option("recursiveFileLookup", "true").parquet(state.tries),
+        spark, T.StructType.fromDDL(TRIES),
+    )
+
+
 def poll_cycle(spark: SparkSession, current: DataFrame, state: AlertState, severity: str = DEFAULT_SEVERITY,
                k: int = DEFAULT_BATCH, deliver: Deliver | None = None) -> tuple[int, DataFrame]:
-    """One alert cycle over ``current`` documents. Returns (selected, this cycle's outbox rows).
+    """One alert cycle over ``current`` documents. Returns (selected, this cycle's alerts).
 
-    Outbox rows: (cycle_rank, log_id, subject, body), cycle_rank 1..n in
-    selection order, n = min(k, pending). A cycle that selects nothing writes
-    nothing. The selection (at most k rows) is counted before it is written;
-    it depends only on the documents and acknowledgements, which do not
-    change until this cycle's acknowledgements are appended.
+    Alerts: (cycle_rank, log_id, subject, body), cycle_rank 1..n in selection
+    order, n = min(k, pending). A cycle that selects nothing writes nothing.
+    Flows that have an outbox row from an earlier cycle get no second one.
     """
     pending = pending_alerts(current, acks_scan(spark, state.acks), severity)
     chosen = render_alerts(oldest_alerts(pending, k)).select(
         F.col("alert_rank").alias("cycle_rank"), "log_id", "subject", "body"
     )
-    chosen = chosen.persist()
-    try:
-        selected = chosen.count()
-        if not selected:
-            return 0, spark.createDataFrame([], OUTBOX_SCHEMA)
-        name = _cycle_name()
-        chosen.to(OUTBOX_SCHEMA).write.mode("errorifexists").parquet(f"{state.outbox}/{name}")
-    finally:
-        chosen.unpersist()
-    written = spark.read.schema(OUTBOX_SCHEMA).parquet(f"{state.outbox}/{name}")
-    sent = deliver(written) if deliver is not None else written.select("log_id")
-    sent.select("log_id", F.current_timestamp().alias("acked_at")).to(ACK_SCHEMA).write.mode(
+    # At most k rows.
+    chosen = chosen.to(OUTBOX_SCHEMA).checkpoint()
+    selected = chosen.count()
+    if not selected:
+        return 0, chosen
+    name = _cycle_name()
+    new = chosen.join(outbox_scan(spark, state).select("log_id"), "log_id", "left_anti").select(*chosen.columns)
+    if not new.isEmpty():
+        new.write.mode("errorifexists").parquet(f"{state.outbox}/{name}")
+    offered = chosen
+    if state.tries:
+        earlier = tries_scan(spark, state).groupBy("log_id").agg(F.count("*").alias("try_number"))
+        offered = chosen.join(earlier, "log_id", "left").withColumn("try_number", F.coalesce("try_number", F.lit(0)) + 1)
+    sent = (deliver(offered) if deliver is not None else offered).select("log_id").distinct().checkpoint()
+    if state.tries:
+        tried = chosen.select("log_id").join(sent.withColumn("delivered", F.lit(True)), "log_id", "left")
+        tried.select("log_id", F.coalesce("delivered", F.lit(False)).alias("delivered")).coalesce(1).write.parquet(f"{state.tries}/{name}")
+    sent.select("log_id", F.current_timestamp().alias("acked_at")).to(ACK_SCHEMA).coalesce(1).write.mode(
         "errorifexists").parquet(f"{state.acks}/{name}")
-    return selected, written
+    return selected, chosen
+
+
+class AlertPoller:
+    """The polling alert service over a harmful store and a relay that sometimes fails.
+
+    Each poll selects from the store's current documents and tries to deliver
+    each selected alert once. A failed one stays pending for the next poll, which
+    comes whether or not anything was written meanwhile. A crash between a
+    delivery and its acknowledgement can repeat that delivery.
+    """
+
+    def __init__(self, documents: Callable[[], DataFrame], state: AlertState, deliver: Deliver,
+                 severity: str = DEFAULT_SEVERITY, k: int = DEFAULT_BATCH):
+        self.documents, self.state, self.deliver, self.severity, self.k = documents, state, deliver, severity, k
+
+    def poll(self) -> int:
+        """One poll; returns the number of flows selected."""
+        current = self.documents()
+        selected, _ = poll_cycle(current.sparkSession, current, self.state, self.severity, self.k, self.deliver)
+        log.info("alert poll selected %d", selected)
+        return selected
+
+    def poll_until_done(self) -> list[int]:
+        """Poll until nothing is pending; returns the numbers selected, the last being 0."""
+        counts = [self.poll()]
+        while counts[-1]:
+            counts.append(self.poll())
+        return counts
+
+    def start(self, spark: SparkSession, checkpoint: str, interval: str = "30 seconds") -> StreamingQuery:
+        """Poll at every ``interval``, driven by a clock rather than by new writes."""
+        ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+        writer = ticks.writeStream.foreachBatch(lambda _, batch_id: self.poll() and None)
+        return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
 
 
 def drain(spark: SparkSession, current: DataFrame, state: AlertState, severity: str = DEFAULT_SEVERITY,

@@ -19,7 +19,7 @@ from flowwatch.sinks.rollup_table import SnapshotRollupTable
 from flowwatch.sinks.stores import append_normal, keyed_upsert, upsert_harmful
 from flowwatch.sources.stores import acks_scan, harmful_store_optional, normal_store_optional
 from flowwatch.sources.topic import FileTopic
-from flowwatch.streaming.alerts import AlertState, AlertStep, drain, outbox_scan
+from flowwatch.streaming.alerts import AlertPoller, AlertState, AlertStep, drain, outbox_scan, tries_scan
 from flowwatch.streaming.route import BatchRouter, RouteStores, backfill, read_stores, start_route_stream
 
 
@@ -183,6 +183,25 @@ def test_an_interrupted_run_is_acknowledged_and_not_sent_again(spark, tmp_dir):
     assert outbox_scan(spark, state).count() == 1
 
 
+def test_polls_alert_each_flow_once_past_failures_and_crashes(spark, tmp_dir):
+    """Flow b fails twice; the relay dies once after the outbox was written. No write comes in between."""
+    current = flows(spark, *[{"log_id": x, "severity": "HIGH", "alerted": False, "is_harmful": True} for x in "abc"])
+    state, crashes = AlertState(f"{tmp_dir}/outbox", f"{tmp_dir}/acks", f"{tmp_dir}/tries"), [True]
+
+    def relay(alerts):
+        if crashes and crashes.pop():
+            raise RuntimeError("simulated crash")
+        return alerts.where("log_id != 'b' or try_number > 2")
+
+    poller = AlertPoller(lambda: current, state, relay, k=2)
+    with pytest.raises(RuntimeError):
+        poller.poll()
+    assert poller.poll_until_done() == [2, 2, 1, 0]
+    assert sorted(r.log_id for r in outbox_scan(spark, state).collect()) == ["a", "b", "c"]
+    assert sorted(r.log_id for r in acks_scan(spark, state.acks).collect()) == ["a", "b", "c"]
+    assert {r.log_id: r["count"] for r in tries_scan(spark, state).groupBy("log_id").count().collect()} == {"a": 1, "b": 3, "c": 1}
+
+
 def test_a_failed_delivery_is_tried_again_when_other_flows_arrive(spark, tmp_dir):
     store, state = f"{tmp_dir}/harmful", AlertState(f"{tmp_dir}/outbox", f"{tmp_dir}/acks")
     relay_down = [True]
