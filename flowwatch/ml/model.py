@@ -10,8 +10,9 @@ the random forest.
 
 Models are saved in versioned folders ``<root>/v=<n>/`` holding the pipeline
 and, beside it, the class-code-to-name map taken from the fitted label
-indexer. Loading picks the newest complete version, so a map never mixes
-two trainings.
+indexer. A numbered note under ``<root>/_served/`` names the version that is
+served. It is put in place in one step, so readers get a model and its own map,
+and a job that fails leaves the served model as it was.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowwatch.functions.enrich import label_of
+from flowwatch.functions.enrich import UNKNOWN_LABEL, label_of
 from flowwatch.schemas import CATEGORICAL_COLUMNS, FLOW_FIELDS, NUMERIC_FEATURES
 from flowwatch.session import spread
-from flowwatch.sources.fs import child_dirs, exists, remove_own
+from flowwatch.sources.fs import child_dirs, child_files, exists, read_text, remove_own, write_new
 
 log = logging.getLogger(__name__)
 
@@ -250,27 +251,62 @@ def label_map_frame(spark: SparkSession, labels: list[str]) -> DataFrame:
                                  "class_key string, class_name string")
 
 
-def save_model(spark: SparkSession, model: FittedModel, root: str) -> str:
-    """Save the pipeline and its label map as the newest version under ``root``.
+def save_model(spark: SparkSession, model: FittedModel, root: str, serve: bool = True) -> str:
+    """Save the pipeline and its label map as a new version under ``root``, and serve it unless told otherwise.
 
     Earlier versions this process saved under ``root`` are removed once the
-    new one is complete; versions from other runs are left in place (the
+    new one is served; versions from other runs are left in place (the
     loader ignores them). Returns the version folder.
     """
     taken = [int(_VERSION.match(n).group(1)) for n in child_dirs(spark, root) if _VERSION.match(n)]
     folder = f"{root}/v={(max(taken) + 1 if taken else 1):09d}"
     model.pipeline.write().save(f"{folder}/model")
     label_map_frame(spark, model.labels).coalesce(1).write.parquet(f"{folder}/label_map")
+    _MADE_HERE.add(folder)
+    if serve:
+        serve_version(spark, root, folder)
+    return folder
+
+
+def serve_version(spark: SparkSession, root: str, folder: str) -> None:
+    """Let ``folder``, a saved version under ``root``, take the place of the served model."""
+    notes = child_files(spark, f"{root}/_served")
+    write_new(spark, f"{root}/_served/{(int(notes[-1]) + 1 if notes else 1):09d}", folder.rsplit("/", 1)[1])
     for old in sorted(_MADE_HERE):
         if old.startswith(f"{root}/v=") and old != folder:
             remove_own(spark, old)
             _MADE_HERE.discard(old)
-    _MADE_HERE.add(folder)
-    return folder
+
+
+def promote_if_better(spark: SparkSession, root: str, candidate: FittedModel, test: DataFrame) -> DataFrame:
+    """Save ``candidate``, and serve it if it does at least as well on ``test`` as the served model.
+
+    Both score the same flows. Truth and prediction are compared as class names,
+    because two trainings number their classes differently; flows without a
+    category, and predictions of the spare class, count as UNKNOWN. Returns one
+    row for the 'serving' model and one for the 'candidate': ``model``,
+    ``test_rows``, ``accuracy``, ``weighted_f1`` and ``promoted``, which is true
+    for the model that is served from now on.
+    """
+    from flowwatch.operators.metrics import accuracy_and_f1, confusion_counts
+
+    serving, folder = load_model(spark, root), save_model(spark, candidate, root, serve=False)
+    found = []
+    for name, model in (("serving", serving), ("candidate", candidate)):
+        scored = model.classifier(spread(test)).select(F.coalesce("attack_cat", F.lit(UNKNOWN_LABEL)).alias("truth"), "threat_label")
+        m = accuracy_and_f1(confusion_counts(scored, "truth", "threat_label")).first()
+        found.append((name, int(m["rows"] or 0), float(m["accuracy"] or 0), float(m["weighted_f1"] or 0)))
+    won = found[1][3] >= found[0][3]
+    if won:
+        serve_version(spark, root, folder)
+    rows = [(*row, (row[0] == "candidate") == won) for row in found]
+    return spark.createDataFrame(rows, "model string, test_rows bigint, accuracy double, weighted_f1 double, promoted boolean")
 
 
 def current_version(spark: SparkSession, root: str) -> str:
-    """The newest complete model folder under ``root``."""
+    """The served model folder under ``root``; without a note of it, the newest complete one."""
+    if notes := child_files(spark, f"{root}/_served"):
+        return f"{root}/{read_text(spark, f'{root}/_served/{notes[-1]}')}"
     done = [n for n in child_dirs(spark, root) if _VERSION.match(n) and exists(spark, f"{root}/{n}/label_map/_SUCCESS")]
     if not done:
         raise FileNotFoundError(f"no saved model under {root}")

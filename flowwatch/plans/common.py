@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowwatch.ml.model import FittedModel, ForestParams, fit_threat_model, save_model
 from flowwatch.schemas import CLASSIFIED_SCHEMA, HARMFUL_WRITE_SCHEMA
 from flowwatch.session import new_work_dir, shared_dir
+from flowwatch.sources.fs import state_of
 from flowwatch.sources.stores import read_optional
 
 # Reporting clock of the jobs: the end of the data's month, in UTC.
@@ -45,9 +46,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def trained_model(spark: SparkSession, data_dir: str, params: ForestParams = ForestParams()) -> tuple[FittedModel, str]:
     """The classifier fitted on ``flow_training`` of ``data_dir`` and the root it was saved under.
 
-    Fitted and saved once per session, table and settings; later jobs reuse it.
+    Fitted and saved once per session, state of the table and settings; later jobs reuse it.
     """
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "flow_training"), params)
+    path = table_path(data_dir, "flow_training")
+    key = (spark.sparkContext.applicationId, path, state_of(spark, path), params)
     with _lock:
         if key not in _models:
             fitted = fit_threat_model(table(spark, data_dir, "flow_training"), params)

@@ -49,6 +49,12 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def state_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Bytes and time of the last change of a file or folder, which tell whether a table was replaced."""
+    fs, hpath = _fs_path(spark, path)
+    return fs.getContentSummary(hpath).getLength(), fs.getFileStatus(hpath).getModificationTime()
+
+
 def child_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the plain files directly under ``path``, in order; empty if it is missing."""
     fs, hpath = _fs_path(spark, path)
