@@ -67,6 +67,7 @@ def sample_by_language(docs: DataFrame, size: int = 12_000) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``. Null texts, and rows without an id, teach nothing.
     """
+    docs = docs.select("doc_id", "text", "lang")
     known = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
     turn = lambda *keys: F.row_number().over(Window.partitionBy("lang", *keys).orderBy("order", "doc_id"))
     # Each of 64 parts of a language is cut to size first, so that no task ranks a whole language.

@@ -14,8 +14,8 @@ from flowwatch.llm.tables import written
 
 
 def host_of(url: Column) -> Column:
-    """Lower-cased host of a URL without user, port and final dot; null if there is none."""
-    host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
+    """Lower-cased host of a URL without user, port and final dot, an IPv6 address in its brackets; null if there is none."""
+    host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/?#\s]*\]|[^/?#:\s]+)", 1)
     return F.nullif(F.lower(F.regexp_replace(host, r"\.+$", "")), F.lit(""))
 
 

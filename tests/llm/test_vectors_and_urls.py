@@ -76,3 +76,9 @@ def test_captures_are_judged_as_of_their_fetch_time(spark):
         expected = {0: blocked, 1: blocked, 4: 5 <= n != 99}.get(i, False)
         assert r.verdict == ("block" if expected else "allow" if i in (2, 3) and n != 99 else None), r
         assert r.domain != "clash"
+
+
+def test_hosts_of_addresses(spark):
+    urls = {"http://[2001:DB8::1]:80/a": "[2001:db8::1]", "http://[2001:db8::2]/": "[2001:db8::2]", "http://u@Example.org.:8080/x": "example.org", "//10.0.0.1/": "10.0.0.1", "no url": None}
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.url: r.host for r in rows.select("url", url_lists.host_of(F.col("url")).alias("host")).collect()} == urls
