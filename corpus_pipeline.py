@@ -5,6 +5,9 @@ it kept. All but the last return the columns of ``documents``. ``run`` writes
 each stage's result as Parquet in the shared working folder and reads it again
 for the next one, so a lost executor never sends the job back to an earlier
 stage.
+
+Rows with null or empty texts pass through the filters. Of repeated rows, near
+copies included, one stays. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -28,9 +31,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that contain a benchmark item."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Leave out documents that contain a benchmark item.
+
+    They are judged by their texts, so rows without an id, or with the id of
+    another text, are too.
+    """
+    text = F.sha2(F.col("text").cast("binary"), 256)
+    leaks = decontamination.contaminated(docs.select(text.alias("digest"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col="digest")
+    return docs.withColumn("digest", text).join(leaks.select("digest").distinct(), "digest", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowwatch.schemas import CLASSIFIED_COLUMNS
-
 DEFAULT_SEVERITY = "HIGH"
 DEFAULT_BATCH = 50
 LABEL_WIDTH = 15
@@ -39,7 +37,7 @@ def pending_alerts(current: DataFrame, acks: DataFrame, severity: str = DEFAULT_
     shuffle otherwise.
     """
     candidates = current.filter((F.col("severity") == F.lit(severity)) & (F.col("alerted") == F.lit(False)))
-    return candidates.join(acked_ids(acks), on="log_id", how="left_anti").select(*CLASSIFIED_COLUMNS)
+    return candidates.join(acked_ids(acks), on="log_id", how="left_anti").select(*current.columns)
 
 
 def alert_order() -> list[Column]:

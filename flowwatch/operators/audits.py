@@ -48,15 +48,13 @@ def rerun_replacements(writes: DataFrame, acks: DataFrame) -> DataFrame:
         writes.filter(F.col("log_id").isNotNull())
         .groupBy("log_id")
         .agg(
-            F.count_distinct("ingestion_time").alias("_times"),
             F.count_distinct("write_seq").alias("versions"),
             F.min("ingestion_time").alias("first_ingestion"),
             F.max("ingestion_time").alias("last_ingestion"),
             F.bool_or(F.coalesce(F.col("alerted"), F.lit(False))).alias("was_alerted"),
             F.max_by("alerted", "write_seq").alias("now_alerted"),
         )
-        .filter(F.col("_times") >= 2)
-        .drop("_times")
+        .filter(F.col("first_ingestion") < F.col("last_ingestion"))
     )
     flagged = acked_ids(acks).withColumn("acked", F.lit(True))
     return per_flow.join(flagged, on="log_id", how="left").withColumn("acked", F.coalesce("acked", F.lit(False)))

@@ -11,8 +11,8 @@ from flowwatch.sources.stores import harmful_store_current
 from flowwatch.streaming.alerts import AlertState, drain, load_acks, poll_cycle
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return harmful_store_current(store_table(spark, data_dir, "harmful_writes"))
+def _current(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return harmful_store_current(store_table(spark, data_dir, "harmful_writes"), columns)
 
 
 def pending_alerts(spark: SparkSession, data_dir: str, severity: str = A.DEFAULT_SEVERITY) -> DataFrame:
@@ -22,8 +22,9 @@ def pending_alerts(spark: SparkSession, data_dir: str, severity: str = A.DEFAULT
 
 def oldest_alerts(spark: SparkSession, data_dir: str, k: int = A.DEFAULT_BATCH) -> DataFrame:
     """The next ``k`` pending HIGH alerts, oldest first, ranked."""
-    top = A.oldest_alerts(pending_alerts(spark, data_dir), k)
-    return top.select("alert_rank", "log_id", "ingestion_time", "threat_label", "severity")
+    shown = ["log_id", "ingestion_time", "threat_label", "severity"]
+    pending = A.pending_alerts(_current(spark, data_dir, [*shown, "alerted"]), table(spark, data_dir, "alert_acks"))
+    return A.oldest_alerts(pending, k).select("alert_rank", *shown)
 
 
 def render_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def alert_repeat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_backlog_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per severity and threat label: documents, pending, acknowledged, flagged, oldest pending."""
-    return A.backlog_by_severity(_current(spark, data_dir), table(spark, data_dir, "alert_acks"))
+    columns = ["log_id", "severity", "threat_label", "alerted", "ingestion_time"]
+    return A.backlog_by_severity(_current(spark, data_dir, columns), table(spark, data_dir, "alert_acks"))
 
 
 def _seeded_state(spark: SparkSession, data_dir: str) -> AlertState:
