@@ -6,6 +6,7 @@ scored batch stays inside whole-stage code generation with no Python worker.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,17 @@ def severity_of(label: Column, table: dict[str, str] = SEVERITY_BY_LABEL,
     return F.coalesce(F.try_element_at(lookup, label), F.lit(default))
 
 
+def known_category(text: Column, names: Sequence[str] = tuple(SEVERITY_BY_LABEL)) -> Column:
+    """The name of ``names`` that a category stands for, or null.
+
+    White space and U+200B anywhere, the case of A to Z and one final 's' don't matter.
+    """
+    letters = string.ascii_uppercase, string.ascii_lowercase
+    plain = F.translate(F.regexp_replace(text, r"[\p{IsWhite_Space}\x{200B}]", ""), *letters)
+    lookup = F.create_map(*[F.lit(x) for name in names for x in (name.lower().removesuffix("s"), name)])
+    return F.try_element_at(lookup, F.regexp_replace(plain, r"s\z", ""))
+
+
 def label_of(prediction: Column, labels: Sequence[str]) -> Column:
     """Class name of a predicted class code through the fitted label list.
 

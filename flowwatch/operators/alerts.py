@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowwatch.functions.enrich import severity_of
+
 DEFAULT_SEVERITY = "HIGH"
 DEFAULT_BATCH = 50
 LABEL_WIDTH = 15
@@ -134,3 +136,37 @@ def backlog_by_severity(current: DataFrame, acks: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("alerted"), F.lit(False))).alias("flagged"),
         F.min(F.when(is_pending, F.col("ingestion_time"))).alias("oldest_pending"),
     )
+
+
+def trace_attacks(current: DataFrame, normal: DataFrame, acks: DataFrame, attempts: DataFrame,
+                  severity: str = DEFAULT_SEVERITY) -> DataFrame:
+    """What became of each flow that was labelled as an attack of ``severity``.
+
+    A flow is a log_id with its current harmful document and its rows in the
+    normal store; it counts if any of them carries such an attack category.
+    ``outcome`` is the first that applies: 'alerted'; 'undelivered' (rated right,
+    but no attempt went out); 'unsent' (no attempt at all); 'underrated' (stored
+    with another severity); 'taken_for_normal' (no document). Of several
+    categories the first in code-point order is given. Repeated rows, attempts
+    and acknowledgements change nothing.
+    """
+    category = F.when(severity_of(F.col("attack_cat")) == severity, F.col("attack_cat"))
+    seen = [F.col("log_id"), F.col("ingestion_time"), category.alias("attack_cat")]
+    rows = current.select(*seen, F.struct("severity", "threat_label", "alerted").alias("doc"))
+    rows = rows.unionByName(normal.select(*seen), allowMissingColumns=True).where("log_id is not null")
+    flows = rows.groupBy("log_id").agg(
+        F.min("attack_cat").alias("attack_cat"), F.max("doc").alias("doc"), F.min("ingestion_time").alias("first_stored"),
+    ).where("attack_cat is not null")
+    tries = attempts.where("log_id is not null").groupBy("log_id").agg(
+        F.count_distinct("attempt_id").alias("attempts"), F.max(F.coalesce(delivered(F.col("status")), F.lit(False))).alias("went_out"))
+    known = flows.join(tries, "log_id", "left").join(acked_ids(acks).withColumn("acked", F.lit(True)), "log_id", "left")
+    rated = F.col("doc.severity") == severity
+    outcome = (
+        F.when(F.col("acked") | F.col("went_out") | F.col("doc.alerted"), "alerted")
+        .when(rated & (F.col("attempts") > 0), "undelivered")
+        .when(rated, "unsent")
+        .when(F.col("doc").isNotNull(), "underrated")
+        .otherwise("taken_for_normal")
+    )
+    return known.select("log_id", "attack_cat", F.col("doc.threat_label").alias("threat_label"), outcome.alias("outcome"),
+                        "first_stored", F.coalesce("attempts", F.lit(0).cast("long")).alias("attempts"))

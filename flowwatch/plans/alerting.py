@@ -48,6 +48,13 @@ def alert_backlog_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.backlog_by_severity(_current(spark, data_dir, columns), table(spark, data_dir, "alert_acks"))
 
 
+def attack_alert_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored high-severity attack, traced to its alert or to the point where it was lost."""
+    current = _current(spark, data_dir, ["log_id", "attack_cat", "severity", "threat_label", "alerted", "ingestion_time"])
+    return A.trace_attacks(current, store_table(spark, data_dir, "normal_flows"),
+                           table(spark, data_dir, "alert_acks"), table(spark, data_dir, "alert_attempts"))
+
+
 def _seeded_state(spark: SparkSession, data_dir: str) -> AlertState:
     folder = work_dir(spark, "alerts")
     state = AlertState(outbox=f"{folder}/outbox", acks=f"{folder}/acks")

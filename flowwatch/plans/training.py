@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowwatch.functions.enrich import known_category
 from flowwatch.ml import model as M
 from flowwatch.operators.drift import feature_drift
 from flowwatch.plans.common import table, trained_model, work_dir
 from flowwatch.plans.ingest import flow_cleaning
 from flowwatch.schemas import CATEGORICAL_COLUMNS, NUMERIC_FEATURES
+from flowwatch.sources.csv import csv_scan_by_name
+
+log = logging.getLogger(__name__)
 
 _MODEL_COLUMNS = ["proto_idx", "service_idx", "state_idx", "label_idx", "features", "rawPrediction", "probability",
                   "prediction"]
@@ -19,6 +25,24 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "flow_training")
 
 
+def import_dataset(spark: SparkSession, csv_path: str, export: str) -> DataFrame:
+    """Turn a foreign flow CSV into a new training export; returns the category names that nothing recognises, with their rows.
+
+    Columns are found by name, others are left out. Attack categories that stand
+    for a known one get its name, so that severities and alerts follow; all else
+    stays as it is. ``export`` must not exist yet: an earlier export is never
+    touched, whether the import succeeds or not.
+    """
+    flows, ignored = csv_scan_by_name(spark, csv_path)
+    known = known_category(F.col("attack_cat"))
+    flows.withColumn("attack_cat", F.coalesce(known, "attack_cat")).write.mode("errorifexists").parquet(export)
+    log.info("import of %s: ignored columns: %s", csv_path, ", ".join(ignored) or "none")
+    unknown = spark.read.parquet(export).where(F.col("attack_cat").isNotNull() & known.isNull()).groupBy("attack_cat").agg(F.count("*").alias("rows"))
+    for row in unknown.orderBy(F.desc("rows"), "attack_cat").limit(20).collect():
+        log.warning("import of %s: unrecognised category %r in %d rows", csv_path, row["attack_cat"], row["rows"])
+    return unknown
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled row with its split: 'test' when id is divisible by 5, else 'train'."""
     return _training(spark, data_dir).select("id", M.split_label().alias("split"))
