@@ -44,6 +44,12 @@ def needed(length: int, similarity: float) -> int:
     return math.ceil(length * similarity - 1e-6)
 
 
+def unbroken(length: int, similarity: float, edit: float) -> int:
+    """Words in a row that every passage shares with an item of ``length`` words, if it reaches ``similarity`` with words changed or left out."""
+    lost = math.floor(length * (1 - similarity) / (1 + edit) + 1e-6)
+    return math.ceil((length - lost) / (lost + 1))
+
+
 def align(item: np.ndarray, passage: np.ndarray, edit: float) -> tuple[float, int]:
     """Best local alignment: equal words count 1, each changed, missing or added word costs ``edit``. With the word where it ends."""
     steps = edit * np.arange(len(passage) + 1)
@@ -57,19 +63,24 @@ def align(item: np.ndarray, passage: np.ndarray, edit: float) -> tuple[float, in
     return best, end
 
 
-def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, seed_words: int = 5, edit: float = 0.1, common: int = 20, id_col: str = "doc_id") -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, seed_words: int = 4, edit: float = 0.1, common: int = 20, id_col: str = "doc_id") -> DataFrame:
     """(id, ``item_id``, ``similarity``, ``word_end``) of each document that holds a test item.
 
     ``similarity`` is the alignment's score as a share of the item's words.
     Case and punctuation are ignored. Items with the same text count as one,
     under the smallest ``item_id``; items without words match nothing, and
-    neither do null and empty documents. Items shorter than a seed must occur
-    word for word. Every passage that shares a seed with an item and can reach
-    ``similarity`` is aligned. A seed is crowded for an item if it occurs in
+    neither do null and empty documents. An item's seeds have ``seed_words``
+    words, or fewer if it is so short that an edited copy may share only those.
+    Every passage that shares a seed with an item and can reach ``similarity``
+    is aligned. So a copy with changed or missing words is always found, and one
+    with added words if ``seed_words`` of the item's words still stand in a row. A seed is crowded for an item if it occurs in
     more than ``common`` passages and over four times as many as the item's
     median seed; this only decides how pairs are found, not which.
     """
 
+    def seed_length(words: int) -> int:
+        return min(seed_words, unbroken(words, similarity, edit))
+
     @F.pandas_udf("array<bigint>")
     def hashed(texts: pd.Series) -> pd.Series:
         hashes = WordHashes()
@@ -77,19 +88,19 @@ def contaminated(docs: DataFrame, items: DataFrame, similarity: float = 0.8, see
 
     @F.pandas_udf("array<struct<seed:bigint, at:int>>")
     def seeds_of(words: pd.Series) -> pd.Series:
-        found = [runs(np.asarray(x, np.int64).view(np.uint64), min(seed_words, len(x))).view(np.int64) for x in words]
+        found = [runs(np.asarray(x, np.int64).view(np.uint64), seed_length(len(x))).view(np.int64) for x in words]
         return pd.Series([[{"seed": int(h), "at": i} for i, h in enumerate(x)] for x in found], dtype=object)
 
     items = items.groupBy("text").agg(F.min("item_id").alias("item_id")).select("item_id", hashed(F.col("text").cast("binary")).alias("item"))
     items = written(items.where(F.size("item") > 0), "items")
     seeds = written(items.select("item_id", F.size("item").alias("length"), F.inline(seeds_of("item"))), "seeds")
     longest = items.agg(F.max(F.size("item"))).first()[0] or 0
-    short = [r[0] for r in seeds.where(F.col("length") < seed_words).select("length").distinct().collect()]
+    lengths = sorted({seed_length(r[0]) for r in seeds.select("length").distinct().collect()})
     bits = _seed_filter(seeds)
 
     schema = f"{id_col} {dict(docs.dtypes)[id_col]}, words array<bigint>, seeds array<bigint>"
     texts = docs.select(id_col, F.col("text").cast("binary").alias("text"))
-    passages = texts.mapInPandas(lambda batches: _passages(batches, bits, [seed_words, *short], longest), schema)
+    passages = texts.mapInPandas(lambda batches: _passages(batches, bits, lengths, longest), schema)
     passages = written(passages.withColumn("passage", F.monotonically_increasing_id()), "passages")
 
     met = passages.select("passage", F.explode("seeds").alias("seed"))
@@ -195,7 +206,7 @@ def _passages(batches: Iterator[pd.DataFrame], bits: np.ndarray, lengths: list[i
             if not text:
                 continue
             words = hashes.of(text.translate(LETTERS_AND_DIGITS).split())
-            at, found = [], []
+            at, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for length in lengths:
                 h = runs(words, length)
                 hit = _maybe(bits, h)
