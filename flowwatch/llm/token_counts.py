@@ -54,10 +54,11 @@ class PieceCounter(dict):
 
 
 def frequent_pieces(docs: DataFrame, path: str, text_col: str = "text", sample: int = 4_000, size: int = 50_000) -> dict[str, int]:
-    """Token counts of at most ``size`` pieces that are frequent in ``sample`` texts.
+    """Token counts of at most ``size`` pieces that are frequent in about ``sample`` texts.
 
-    The sample decides only how soon a worker knows a piece, never a count.
-    ``path`` must be readable wherever tasks run.
+    The sample decides only how soon a worker knows a piece, never a count. Its
+    texts are drawn and tallied where they are read. ``path`` must be readable
+    wherever tasks run.
     """
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,11 +66,18 @@ def frequent_pieces(docs: DataFrame, path: str, text_col: str = "text", sample:
         for batch in batches:
             for text in batch["text"].dropna():
                 seen.update(x for x in PIECES.findall(text) if len(x) <= 64)
+        top = seen.most_common(size)
+        yield pd.DataFrame({"piece": [x for x, _ in top], "times": [n for _, n in top]}).astype({"piece": object, "times": "int64"})
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = PieceCounter(path)
-        top = [x for x, n in seen.most_common(size) if n > 1]
-        yield pd.DataFrame({"piece": top, "n": [counter[x] for x in top]}).astype({"piece": object, "n": "int64"})
+        for batch in batches:
+            yield batch[["piece"]].assign(n=[counter[x] for x in batch["piece"]])
 
-    rows = docs.select(F.col(text_col).alias("text")).limit(sample).coalesce(1).mapInPandas(tally, "piece string, n long").toPandas()
+    share = min(1.0, sample / max(docs.count(), 1))
+    drawn = docs.select(F.col(text_col).alias("text")).sample(share, seed=7).mapInPandas(tally, "piece string, times long")
+    top = drawn.groupBy("piece").agg(F.sum("times").alias("times")).where("times > 1").orderBy(F.desc("times"), "piece").limit(size)
+    rows = top.mapInPandas(encode, "piece string, n long").toPandas()
     return dict(zip(rows["piece"], rows["n"], strict=True))
 
 
