@@ -123,9 +123,11 @@ def without_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with the secrets in ``text`` masked; every row stays, and so does every other column.
 
     Random-looking strings that many owners share are examples and stay as
-    they are, as do those of rows without a ``doc_id``.
+    they are. Rows are judged by their texts, so those without an id, or with
+    the id of another text, are too.
     """
+    keyed = docs.withColumn("_text", F.sha2(F.col("text").cast("binary"), 256))
     random = F.filter("spans", lambda x: x.kind == KINDS.index("random"))
-    live = scan(docs).where("doc_id is not null").select("doc_id", F.explode(random).alias("x"))
-    live = live.groupBy("doc_id").agg(F.collect_set("x.hash").alias("_live"))
-    return docs.join(live, "doc_id", "left").withColumn("text", masked_column(F.col("text"), F.col("_live"))).select(docs.columns)
+    live = scan(keyed, id_col="_text").where("_text is not null").select("_text", F.explode(random).alias("x"))
+    live = live.groupBy("_text").agg(F.collect_set("x.hash").alias("_live"))
+    return keyed.join(live, "_text", "left").withColumn("text", masked_column(F.col("text"), F.col("_live"))).select(docs.columns)
