@@ -60,8 +60,12 @@ def pair_counts(docs: DataFrame, tokens: Callable[[bytes | None], list[bytes]])
             for held_out, texts in batch["text"].groupby(batch["held_out"].eq(True)):
                 word = np.concatenate([word_hashes(tokens(text)) for text in texts])
                 before = preceding(word)
-                _, at, n = np.unique(pair_keys(before, word), return_index=True, return_counts=True)
-                yield pd.DataFrame({"before": before[at].view(np.int64), "word": word[at].view(np.int64), "n": n * (not held_out)})
+                # In order, so that neighbouring rows share their first word and compress well in the shuffle.
+                order = np.lexsort((word, before))
+                before, word = before[order].view(np.int64), word[order].view(np.int64)
+                first = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])))
+                n = np.diff(np.append(first, len(word)))
+                yield pd.DataFrame({"before": before[first], "word": word[first], "n": n * (not held_out)})
 
     counts = docs.select("held_out", F.col("text").cast("binary").alias("text")).mapInPandas(count, "before long, word long, n long")
     # Held-out occurrences count as 0, so the least count tells whether there is one.
@@ -88,5 +92,5 @@ def pair_gains(pairs: DataFrame, words: DataFrame) -> DataFrame:
     second = words.select(F.col("hash").alias("word"), "score")
     gain = lambda n: F.log10(1 + n / (F.col("distinct") * F.pow(F.lit(10.0), "score")))
     return pairs.join(first, "before").join(second, "word").select(
-        pair_key(F.col("before"), F.col("word")).alias("pair"), "n", gain(F.col("n")).alias("new"), gain(F.col("n") - 1).alias("own")
+        pair_key(F.col("before"), F.col("word")).alias("pair"), "n", gain(F.col("n")).cast("float").alias("new"), gain(F.col("n") - 1).cast("float").alias("own")
     )
