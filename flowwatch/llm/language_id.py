@@ -69,10 +69,12 @@ def sample_by_language(docs: DataFrame, size: int = 12_000) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", "lang")
     known = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
-    turn = lambda *keys: F.row_number().over(Window.partitionBy("lang", *keys).orderBy("order", "doc_id"))
-    # Each of 64 parts of a language is cut to size first, so that no task ranks a whole language.
-    known = known.withColumn("turn", turn(F.pmod("order", F.lit(64)))).where(F.col("turn") <= size)
-    drawn = known.withColumn("turn", turn()).where(F.col("turn") <= size).orderBy("turn", "lang").limit(size).select("doc_id", "order").distinct()
+    # A fifth more than needed of each language's lowest hashes, so that no task ranks a whole language.
+    # There are as many counts as languages.
+    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
+    lowest = known.join(F.broadcast(counts), "lang").where((F.col("order") / 2.0**64 + 0.5) * F.col("n") < 1.2 * size).select("doc_id", "lang", "order").distinct()
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("order", "doc_id"))
+    drawn = lowest.withColumn("turn", turn).orderBy("turn", "lang").limit(size).select("doc_id", "order").distinct()
     # Bounded by the sample size, whatever the corpus: a few bytes for each drawn id.
     return docs.join(F.broadcast(drawn), "doc_id").where("lang is not null and text is not null").select("order", "lang", "text")
 
