@@ -17,7 +17,8 @@ from flowwatch.plans import alerting, reporting, stores as store_jobs
 from flowwatch.schemas import CLASSIFIED_SCHEMA, MESSAGE_SCHEMA, ROLLUP_SCHEMA, WIRE_SCHEMA
 from flowwatch.sinks.rollup_table import SnapshotRollupTable
 from flowwatch.sinks.stores import append_normal, keyed_upsert, upsert_harmful
-from flowwatch.sources.stores import acks_scan, harmful_store_optional, normal_store_optional
+from flowwatch.sources.fs import child_dirs
+from flowwatch.sources.stores import acks_scan, harmful_store_optional, normal_store_optional, normal_store_scan
 from flowwatch.sources.topic import FileTopic
 from flowwatch.streaming.alerts import AlertPoller, AlertState, AlertStep, drain, outbox_scan, tries_scan
 from flowwatch.streaming.route import BatchRouter, RouteStores, backfill, read_stores, start_route_stream
@@ -242,3 +243,13 @@ def test_a_backlog_is_worked_off_without_a_relay_call_for_each_poll(spark, tmp_d
     assert calls == [40, 10]
     assert outbox_scan(spark, state).count() == acks_scan(spark, state.acks).count() == 40
     assert {r["count"] for r in tries_scan(spark, state).groupBy("log_id").count().collect()} == {1, 2}
+
+
+@pytest.mark.parametrize("folder_each", (False, True))
+def test_each_of_many_batches_can_be_appended_again(spark, tmp_dir, folder_each):
+    store, rows = f"{tmp_dir}/normal", [{"log_id": x, "id": i, "proto": "tcp"} for i, x in enumerate("aabcd")]
+    append_normal(flows(spark, *rows), store, F.col("id").cast("string"), folder_each=folder_each)
+    assert len([n for n in child_dirs(spark, store) if n.startswith("batch=")]) == (5 if folder_each else 1)
+    append_normal(flows(spark, {"log_id": "c again", "id": 3, "proto": None}), store, "3")
+    assert sorted((r.log_id, r.proto) for r in normal_store_scan(spark, store).collect()) == [
+        ("a", "tcp"), ("a", "tcp"), ("b", "tcp"), ("c again", None), ("d", "tcp")]
