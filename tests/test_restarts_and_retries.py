@@ -253,3 +253,10 @@ def test_each_of_many_batches_can_be_appended_again(spark, tmp_dir, folder_each)
     append_normal(flows(spark, {"log_id": "c again", "id": 3, "proto": None}), store, "3")
     assert sorted((r.log_id, r.proto) for r in normal_store_scan(spark, store).collect()) == [
         ("a", "tcp"), ("a", "tcp"), ("b", "tcp"), ("c again", None), ("d", "tcp")]
+
+
+def test_many_small_batches_are_written_by_many_tasks(spark, tmp_dir):
+    store, rows = f"{tmp_dir}/normal", [{"log_id": str(i), "id": i, "proto": "tcp"} for i in range(60)]
+    append_normal(flows(spark, *rows), store, F.col("id").cast("string"), folder_each=True)
+    files = normal_store_scan(spark, store).inputFiles()
+    assert len(files) == 60 and len({os.path.basename(f).split("-")[1] for f in files}) > 8
