@@ -10,6 +10,7 @@ from flowwatch.functions.enrich import SEVERITY_BY_LABEL
 from flowwatch.ml.model import ForestParams, fit_threat_model
 from flowwatch.plans import streaming
 from flowwatch.schemas import CARRIED_COLUMNS, CATEGORICAL_DEFAULTS, FILLED_NUMERICS, MESSAGE_COLUMNS, UNFILLED_NUMERICS
+from flowwatch.session import spread
 from flowwatch.sources.fs import exists
 from flowwatch.sources.topic import FileTopic
 from flowwatch.streaming.route import BatchRouter, RouteStores, backfill, batch_metrics, read_stores, start_route_stream
@@ -176,3 +177,19 @@ def test_stream_from_offsets_per_partition(spark, sf, tmp_dir):
      .option("checkpointLocation", f"{tmp_dir}/ck").trigger(availableNow=True).start().awaitTermination())
     want = messages.filter("(partition = 0 AND offset >= 100) OR partition = 1").count()
     assert spark.read.parquet(out).count() == want
+
+
+def test_rows_of_one_row_group_are_spread_over_all_cores(spark, tmp_dir):
+    spark.range(0, 40_000, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text")).write.parquet(f"{tmp_dir}/one")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        rows = spark.read.parquet(f"{tmp_dir}/one")
+        assert rows.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+        found = spread(rows)
+        tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(tasks) < 2 * 40_000 / spark.sparkContext.defaultParallelism
+        assert found.columns == rows.columns and found.exceptAll(rows).count() == 0 and found.count() == 40_000
+        even = spark.range(0, 40_000, 1, 16)
+        assert spread(even) is even
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
