@@ -21,7 +21,7 @@ from flowwatch.sources.fs import child_dirs
 from flowwatch.sources.stores import acks_scan, harmful_store_optional, normal_store_optional, normal_store_scan
 from flowwatch.sources.topic import FileTopic
 from flowwatch.streaming.alerts import AlertPoller, AlertState, AlertStep, drain, outbox_scan, tries_scan
-from flowwatch.streaming.route import BatchRouter, RouteStores, backfill, read_stores, start_route_stream
+from flowwatch.streaming.route import BatchRouter, RouteStores, _runs, backfill, read_stores, start_route_stream
 
 
 def flows(spark, *rows: dict):
@@ -260,3 +260,19 @@ def test_many_small_batches_are_written_by_many_tasks(spark, tmp_dir):
     append_normal(flows(spark, *rows), store, F.col("id").cast("string"), folder_each=True)
     files = normal_store_scan(spark, store).inputFiles()
     assert len(files) == 60 and len({os.path.basename(f).split("-")[1] for f in files}) > 8
+
+
+def test_runs_of_offsets_are_found_in_one_pass_over_the_batch(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    offsets = [(0, x) for x in (0, 1, 2, 2, 5, *range(65_530, 65_541))] + [(1, 7), (1, 9), (1, 8), (None, 3), (1, None)]
+    records = spark.createDataFrame(offsets, "partition int, offset long")
+    second = 1 << 40
+    assert _runs(records.mapInPandas(counted, records.schema)) == ((0, 2), (5, 5), (65_530, 65_540), (second + 7, second + 9))
+    assert seen.value == len(offsets)
+    assert _runs(records.limit(0)) == ()
